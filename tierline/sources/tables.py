@@ -45,3 +45,9 @@ def read_partitions(
             return df.limit(0)
         return df.where(F.col(column) == F.lit(max(values)))
     return df
+
+
+def extract_pattern(folder: str, name: str) -> str:
+    """A path pattern matching exactly one extract file, usable as a file stream source
+    (stream sources take directories or patterns, not single files)."""
+    return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
