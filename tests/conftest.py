@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     )
     session = builder.getOrCreate()
     # A shared folder for tables and checkpoints, set only where the session has none.
