@@ -99,7 +99,15 @@ def with_calendar_parts(df: DataFrame, column: str) -> DataFrame:
 
 
 def date_floor(df: DataFrame, column: str, floor: str) -> DataFrame:
-    """Rows whose date text is valid and on or after ``floor`` (``yyyy-MM-dd``)."""
+    """Rows whose date text is valid and on or after ``floor`` (``yyyy-MM-dd``).
+
+    Valid text is fixed-width and starts with the date, so for valid rows the text
+    compares like the date; that plain comparison is added first so it reaches the scan
+    (row groups whose text is entirely below the floor are skipped), and the exact check
+    then removes invalid text.
+    """
+    if df.dtypes and dict(df.dtypes).get(column) == "string":
+        df = df.where(F.col(column) >= F.lit(floor))
     return df.where(valid_date(column) >= F.lit(floor).cast("date"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierline.functions.dates import calendar_parts
 
 
-def distinct_customers_by_nation_month(orders: DataFrame, customer: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_customers_by_nation_month(orders: DataFrame, customer: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact order count and estimated distinct customers per nation, year and month.
 
     Orders are counted per customer and month first (map-side combined), so a customer

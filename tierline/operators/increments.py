@@ -24,7 +24,9 @@ def after_mark(src: DataFrame, columns: list[str] | str, mark) -> DataFrame:
         return src
     if isinstance(columns, str):
         columns = [columns]
-    cond = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) > F.lit(mark), F.lit(False)) for c in columns])
+    # A plain comparison on a literal: a NULL side is not selected by the filter, and the
+    # predicate reaches the source scan (Parquet statistics, JDBC WHERE clauses).
+    cond = reduce(lambda a, b: a | b, [F.col(c) > F.lit(mark) for c in columns])
     return src.where(cond)
 
 
