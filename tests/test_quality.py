@@ -22,6 +22,8 @@ CASES = [
     (d.department_files, d.LOAD_DEPARTMENT_FILES_SQL),
     (d.latest_departments, d.LATEST_DEPARTMENT_SNAPSHOT_SQL),
     (d.department_audit_table, d.LOAD_DEPARTMENT_AUDIT_TABLE_SQL),
+    (d.department_changes, d.DEPARTMENT_CHANGES_SQL),
+    (q.stale_raw_orders, q.STALE_RAW_ORDERS_SQL),
 ]
 
 
@@ -94,3 +96,23 @@ def test_quantiles_are_values_within_rank_error(spark, sf001):
             target = -(-int(p_ * n * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - max(target, 1)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_snapshot_changes_classify_each_kind(spark):
+    # Made-up snapshots: dept 1 renamed, 2 relocated, 3 removed, 4 added, 5 unchanged.
+    state = spark.createDataFrame(
+        [("d1", 1, "A", "X"), ("d1", 2, "B", "Y"), ("d1", 3, "C", "Z"), ("d1", 5, "E", None),
+         ("d2", 1, "A2", "X"), ("d2", 2, "B", "Y2"), ("d2", 4, "D", "W"), ("d2", 5, "E", None)],
+        "etl_date string, deptno int, dname string, loc string",
+    )
+    days = spark.createDataFrame([("d1", None), ("d2", "d1")], "etl_date string, prev_date string")
+    c = d.snapshot_changes(state, days, "deptno", ["dname", "loc"]).collect()
+    kinds = {}
+    for r in c:
+        if r._b is None:
+            kinds[r.deptno] = "added"
+        elif r._a is None:
+            kinds[r.deptno] = "removed"
+        elif r._c_dname or r._c_loc:
+            kinds[r.deptno] = "renamed" if r._c_dname else "relocated"
+    assert kinds == {1: "renamed", 2: "relocated", 3: "removed", 4: "added"}

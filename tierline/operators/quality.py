@@ -89,3 +89,26 @@ def reconcile_by_date(src_orders: DataFrame, raw_orders: DataFrame, floor: str,
     out = reduce(full, [source_counts, raw_counts, missing, extra])
     counts = ["source_orders", "raw_keys", "missing_keys", "extra_keys"]
     return out.select(F.col("d").alias(partition), *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def raw_versus_source(raw: DataFrame, src_as_text: DataFrame, key: str, partition: str) -> DataFrame:
+    """Classify every raw row against the current source row of its key: ``current``
+    (all columns equal, NULL equal to NULL), ``stale`` (an older version), ``deleted``
+    (the key is gone from the source) or ``bad_key`` (the key is not an integer).
+
+    Raw rows are first reduced to distinct rows with their counts, so repeated loads are
+    compared once; the join with the source is on the integer key.
+    """
+    columns = [c for c in raw.columns if c != partition]
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = distinct_rows.withColumn("_k", F.col(key).try_cast("bigint"))
+    s = src_as_text.select(F.col(key).try_cast("bigint").alias("_sk"), *[F.col(c).alias(f"_s_{c}") for c in columns])
+    j = keyed.join(s, F.col("_k") == F.col("_sk"), "left")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in columns])
+    state = (
+        F.when(F.col("_k").isNull(), "bad_key")
+        .when(F.col("_sk").isNull(), "deleted")
+        .when(same, "current")
+        .otherwise("stale")
+    )
+    return j.select(*raw.columns, "copies", state.alias("state"))

@@ -3,7 +3,7 @@ quarantine bad lines, and keep tab-delimited warehouse tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -113,3 +113,67 @@ def department_partitions_with_new_day(spark: SparkSession, folder: str, day: st
     add_partition(spark, table, {"etl_date": day})
     add_partition(spark, table, {"etl_date": day})
     return partition_counts(spark, table, "etl_date")
+
+
+DEPARTMENT_CHANGES_SQL = f"""
+WITH g AS ({_GOOD_LINE}),
+state AS (SELECT etl_date, deptno, min({{'dname': dname, 'loc': loc}}) AS v FROM g GROUP BY 1, 2),
+days AS (
+  SELECT d AS etl_date, lag(d) OVER (ORDER BY d) AS prev_date
+  FROM (SELECT DISTINCT regexp_extract(path, 'etl_date=([^/]*)', 1) AS d FROM dept_lines)
+),
+a AS (SELECT s.etl_date, s.deptno, s.v FROM state s JOIN days USING (etl_date) WHERE days.prev_date IS NOT NULL),
+b AS (SELECT days.etl_date, s.deptno, s.v FROM state s JOIN days ON s.etl_date = days.prev_date)
+SELECT coalesce(a.etl_date, b.etl_date) AS etl_date, coalesce(a.deptno, b.deptno) AS deptno,
+       CASE WHEN b.deptno IS NULL THEN 'added' WHEN a.deptno IS NULL THEN 'removed'
+            WHEN a.v.dname IS DISTINCT FROM b.v.dname AND a.v.loc IS DISTINCT FROM b.v.loc THEN 'renamed_relocated'
+            WHEN a.v.dname IS DISTINCT FROM b.v.dname THEN 'renamed' ELSE 'relocated' END AS change,
+       b.v.dname AS old_dname, a.v.dname AS dname, b.v.loc AS old_loc, a.v.loc AS loc
+FROM a FULL JOIN b ON a.etl_date = b.etl_date AND a.deptno = b.deptno
+WHERE a.deptno IS NULL OR b.deptno IS NULL OR a.v.dname IS DISTINCT FROM b.v.dname OR a.v.loc IS DISTINCT FROM b.v.loc
+"""
+
+
+def snapshot_changes(state: DataFrame, days: DataFrame, key: str, values: list[str], day: str = "etl_date") -> DataFrame:
+    """Changes between consecutive snapshots: per day (after the first) and key, whether
+    the key was added, removed, or changed in any of ``values``.
+
+    ``state`` holds one row per day and key; ``days`` maps each snapshot day to the one
+    before it.  Both sides of the comparison are joined on (day, key), so the work is
+    partitioned by key and no snapshot is ever compared with more than its neighbour.
+    """
+    nxt = days.where(F.col("prev_date").isNotNull())
+    today = state.join(nxt, day).select(day, key, *[F.col(v).alias(f"new_{v}") for v in values], F.lit(True).alias("_a"))
+    before = state.withColumnRenamed(day, "prev_date").join(nxt, "prev_date").select(
+        day, key, *[F.col(v).alias(f"old_{v}") for v in values], F.lit(True).alias("_b")
+    )
+    j = today.join(before, [day, key], "full")
+    changed = {v: ~F.col(f"new_{v}").eqNullSafe(F.col(f"old_{v}")) for v in values}
+    return j.select(day, key, F.col("_a"), F.col("_b"), *[F.col(f"old_{v}") for v in values],
+                    *[F.col(f"new_{v}") for v in values], *[changed[v].alias(f"_c_{v}") for v in values])
+
+
+def department_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day changes of the department snapshots: departments added, removed,
+    renamed, relocated, or both.  A department listed twice in one snapshot counts with
+    its smallest (name, location)."""
+    good, _ = parse_department_lines(load_extract(spark, folder, "dept_lines"))
+    state = good.groupBy("etl_date", "deptno").agg(F.min(F.struct("dname", "loc")).alias("v")).select(
+        "etl_date", "deptno", "v.dname", "v.loc"
+    )
+    lines = load_extract(spark, folder, "dept_lines")
+    # The snapshot days are few (one per load), so ordering them in one window is cheap.
+    snapshot_days = lines.select(snapshot_date_from_path("path").alias("etl_date")).distinct()
+    days = snapshot_days.withColumn("prev_date", F.lag("etl_date").over(Window.orderBy("etl_date")))
+    c = snapshot_changes(state, days, "deptno", ["dname", "loc"])
+    kind = (
+        F.when(F.col("_b").isNull(), "added")
+        .when(F.col("_a").isNull(), "removed")
+        .when(F.col("_c_dname") & F.col("_c_loc"), "renamed_relocated")
+        .when(F.col("_c_dname"), "renamed")
+        .when(F.col("_c_loc"), "relocated")
+    )
+    return c.select(
+        "etl_date", "deptno", kind.alias("change"), F.col("old_dname"), F.col("new_dname").alias("dname"),
+        F.col("old_loc"), F.col("new_loc").alias("loc"),
+    ).where(F.col("change").isNotNull())

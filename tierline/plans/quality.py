@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import approx
 from tierline.operators import quality as q
-from tierline.plans.sqltext import dealdate_sql, valid_date_sql
+from tierline.functions.columns import as_raw_text
+from tierline.plans.sqltext import dealdate_sql, raw_text_sql, valid_date_sql
 from tierline.sources.tables import load_extract
 
 RECONCILE_FLOOR = "1997-12-01"
@@ -62,6 +63,20 @@ SELECT dates.d AS dealdate,
 FROM dates
 """
 
+STALE_RAW_ORDERS_SQL = f"""
+WITH r AS (SELECT *, count(*) AS copies FROM ods_orders GROUP BY ALL),
+s AS (SELECT {raw_text_sql()} FROM src_orders)
+SELECT r.*, CASE WHEN TRY_CAST(r.orderkey AS BIGINT) IS NULL THEN 'bad_key'
+                 WHEN s.orderkey IS NULL THEN 'deleted'
+                 WHEN r.custkey IS NOT DISTINCT FROM s.custkey AND r.orderstatus IS NOT DISTINCT FROM s.orderstatus
+                  AND r.totalprice IS NOT DISTINCT FROM s.totalprice AND r.orderdate IS NOT DISTINCT FROM s.orderdate
+                  AND r.orderpriority IS NOT DISTINCT FROM s.orderpriority AND r.clerk IS NOT DISTINCT FROM s.clerk
+                  AND r.shippriority IS NOT DISTINCT FROM s.shippriority AND r.comment IS NOT DISTINCT FROM s.comment
+                  AND r.orderkey = s.orderkey THEN 'current'
+                 ELSE 'stale' END AS state
+FROM r LEFT JOIN s ON TRY_CAST(r.orderkey AS BIGINT) = TRY_CAST(s.orderkey AS BIGINT)
+"""
+
 _GEO_DATE = valid_date_sql("o.orderdate")
 APPROX_DISTINCT_EXACT_SQL = f"""
 SELECT c.nationkey AS nation_key, strftime({_GEO_DATE}, '%Y') AS year, strftime({_GEO_DATE}, '%m') AS month,
@@ -106,3 +121,11 @@ def distinct_customers_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and approximate median and 90th-percentile order value per nation."""
     return approx.order_value_quantiles_by_nation(load_extract(spark, folder, "src_orders"), load_extract(spark, folder, "src_customer"))
+
+
+def stale_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw order row, its number of copies, and whether it is the current
+    source version, an older one, or of a key the source no longer has."""
+    raw = load_extract(spark, folder, "ods_orders")
+    src = as_raw_text(load_extract(spark, folder, "src_orders"))
+    return q.raw_versus_source(raw, src, "orderkey", "dealdate")
