@@ -161,3 +161,30 @@ def test_daily_run_restarts_and_reruns_consistently(spark, sf0001):
     assert first == again == fresh
     _, expected = duckdb_rows(sf0001, daily.REFRESH_FACTS_AFTER_RAW_EXPIRY_SQL)
     assert first["fact_orders"] == len(expected)
+
+
+def test_derived_tables_describe_source_columns(spark, sf0001):
+    raw = {(r.table_name, r.position): r for r in maintenance.create_raw_tables(spark, sf0001).collect()}
+    src = spark.read.parquet(os.path.join(sf0001, "src_orders.parquet"))
+    orders = sorted((p, r.column_name, r.data_type, r.is_partition) for (t, p), r in raw.items() if t == "orders")
+    expected = [(i + 1, f.name, f.dataType.simpleString(), False) for i, f in enumerate(src.schema.fields)]
+    assert orders == expected + [(len(expected) + 1, "dealdate", "string", True)]
+    detail = [r for r in maintenance.create_detail_tables(spark, sf0001).collect() if r.table_name == "fact_lineitem"]
+    names = [r.column_name for r in sorted(detail, key=lambda r: r.position)]
+    items = spark.read.parquet(os.path.join(sf0001, "src_lineitem.parquet")).columns
+    assert names == items + ["dwd_insert_user", "dwd_insert_time", "dwd_modify_user", "dwd_modify_time", "etldate"]
+
+
+def test_derived_tables_are_never_replaced(spark, sf0001):
+    ws = Workspace.create(spark, "test")
+    src = spark.read.parquet(os.path.join(sf0001, "src_region.parquet"))
+    catalog.create_raw_table(spark, ws.table("region"), src.schema, "etldate")
+    write_partition(src, ws.table("region"), {"etldate": "20240101"}, "overwrite")
+    catalog.create_raw_table(spark, ws.table("region"), src.schema, "etldate", all_strings=True)
+    assert spark.table(ws.table("region")).count() == src.count()
+    assert dict(spark.table(ws.table("region")).dtypes)["regionkey"] == "int"
+
+
+def test_layer_reset_keeps_only_unlisted_tables(spark, sf0001):
+    left = [r.table_name for r in maintenance.reset_layer(spark, sf0001).collect()]
+    assert left == ["keep_me"]

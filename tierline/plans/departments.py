@@ -11,20 +11,13 @@ from tierline.functions.columns import AUDIT_COLUMNS, with_audit
 from tierline.operators.marks import mark_value
 from tierline.plans.catalog import add_partition, create_table, partition_counts
 from tierline.plans.workspace import Workspace
+from tierline.sinks.files import delimited_options
 from tierline.sinks.partitions import write_dynamic, write_partition
 from tierline.sources.delimited import parse_delimited_lines, snapshot_date_from_path
 from tierline.sources.tables import load_extract
 
-# Storage options of tab-delimited tables: \N is NULL, an empty field stays empty text,
-# and padding is kept exactly as written.
-TAB_DELIMITED = {
-    "sep": "\t",
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "lineSep": "\n",
-}
+# Storage options of the tab-delimited department tables.
+TAB_DELIMITED = delimited_options("\t")
 DEPT_FIELDS = ["deptno", "dname", "loc"]
 DEPT_SCHEMA = StructType([StructField("deptno", IntegerType()), StructField("dname", StringType()), StructField("loc", StringType())])
 # The fixed day partition and run time of the audited department table.
