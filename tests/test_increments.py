@@ -1,4 +1,4 @@
-"""Incremental selection against reference SQL, and the edge cases of marks."""
+"""Incremental selection against expected-result SQL, and the edge cases of marks."""
 
 import datetime as dt
 

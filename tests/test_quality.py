@@ -1,4 +1,4 @@
-"""Quality, profile, department and merge jobs against reference SQL."""
+"""Quality, profile, department and merge jobs against expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Column-level jobs against reference SQL, plus hand-built edge cases."""
+"""Column-level jobs against expected-result SQL, plus hand-built edge cases."""
 
 import pytest
 from pyspark.sql import functions as F

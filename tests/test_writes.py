@@ -1,4 +1,4 @@
-"""Jobs that write tables: results against reference SQL, rerun safety, and hand-built
+"""Jobs that write tables: results against expected-result SQL, rerun safety, and hand-built
 partition cases."""
 
 import os

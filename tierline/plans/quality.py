@@ -1,4 +1,4 @@
-"""Quality and estimate jobs: quarantine of bad dates, reference checks, repeated rows,
+"""Quality and estimate jobs: quarantine of bad dates, order reference checks, repeated rows,
 partition statistics, source-to-raw reconciliation and sketch estimates."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the expected-result SQL of the jobs (DuckDB dialect)."""
 
 
 def valid_date_sql(column: str) -> str:
