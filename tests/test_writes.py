@@ -188,3 +188,12 @@ def test_derived_tables_are_never_replaced(spark, sf0001):
 def test_layer_reset_keeps_only_unlisted_tables(spark, sf0001):
     left = [r.table_name for r in maintenance.reset_layer(spark, sf0001).collect()]
     assert left == ["keep_me"]
+
+
+def test_storing_the_raw_layer_twice_changes_nothing(spark, sf0001):
+    from tierline.plans.layers import raw_orders
+
+    ws = Workspace.create(spark, "test")
+    once = sorted(map(str, spark.table(raw_orders(spark, ws, sf0001)).collect()))
+    twice = sorted(map(str, spark.table(raw_orders(spark, ws, sf0001)).collect()))
+    assert once == twice and len(once) == spark.read.parquet(os.path.join(sf0001, "ods_orders.parquet")).count()

@@ -17,11 +17,12 @@ from tierline.sources.tables import load_extract
 
 def stored_raw_table(spark: SparkSession, ws: Workspace, folder: str, extract: str, table: str, partition: str) -> str:
     """Store a raw extract (which carries its own partition column) as a table
-    partitioned by that column, and return the table name."""
+    partitioned by that column, and return the table name.  The partitions present in
+    the extract are replaced, so storing it again leaves the same table."""
     rows = load_extract(spark, folder, extract)
     name = ws.table(table)
     create_raw_table(spark, name, rows.schema, partition)
-    write_dynamic(rows, name, "append")
+    write_dynamic(rows, name, "overwrite")
     return name
 
 
