@@ -197,3 +197,22 @@ def test_storing_the_raw_layer_twice_changes_nothing(spark, sf0001):
     once = sorted(map(str, spark.table(raw_orders(spark, ws, sf0001)).collect()))
     twice = sorted(map(str, spark.table(raw_orders(spark, ws, sf0001)).collect()))
     assert once == twice and len(once) == spark.read.parquet(os.path.join(sf0001, "ods_orders.parquet")).count()
+
+
+def test_backfill_resumed_after_a_stop_equals_the_full_run(spark, sf0001):
+    import datetime as dt
+
+    from tierline.plans.layers import raw_changes
+    from tierline.sources.tables import load_extract
+
+    full = sorted(map(str, daily.backfill_changes(spark, sf0001).collect()))
+    ws = Workspace.create(spark, "test")
+    raw = raw_changes(spark, ws, sf0001)
+    src = load_extract(spark, sf0001, "src_changes")
+    days = [dt.date(2024, 3, 6) + dt.timedelta(days=i) for i in range(26)]
+    for day in days[:10]:
+        daily.load_changes_for_day(spark, raw, src, day)
+    daily.load_changes_for_day(spark, raw, src, days[9])
+    for day in days[10:]:
+        daily.load_changes_for_day(spark, raw, src, day)
+    assert sorted(map(str, spark.table(raw).collect())) == full
