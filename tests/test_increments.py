@@ -68,3 +68,17 @@ def test_gate_in_both_directions(spark, sf001):
     b = inc.where_max_exceeds(changes, "time2", "time1").count()
     assert {a, b} <= {0, changes.count()}
     assert a == 0 or b == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(jobs.changes_after_time, jobs.INCREMENT_BY_TIME_SQL), (jobs.changes_after_any_time, jobs.INCREMENT_BY_ANY_TIME_SQL),
+     (jobs.changes_missed_by_mark, jobs.MISSED_BY_MARK_AUDIT_SQL), (jobs.changes_if_time1_leads, jobs.MAX_COMPARISON_GATE_SQL)],
+    ids=["after_time", "after_any_time", "missed_by_mark", "gate"],
+)
+def test_time_marks_do_not_depend_on_the_session_zone(spark, odd, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same_rows(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -10,30 +10,33 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.dates import date_floor, partition_key
-from tierline.operators.marks import mark_value
+from tierline.operators.marks import mark_literal
 
 
 def after_mark(src: DataFrame, columns: list[str] | str, mark) -> DataFrame:
-    """Source rows where any of ``columns`` is strictly above ``mark``; a NULL side fails
-    its comparison.  ``mark=None`` selects every row."""
+    """Source rows where any of ``columns`` is strictly above ``mark`` (a literal Column
+    from :func:`mark_literal`, or a plain number); a NULL side fails its comparison.
+    ``mark=None`` selects every row."""
     if mark is None:
         return src
+    if not isinstance(mark, Column):
+        mark = F.lit(mark)
     if isinstance(columns, str):
         columns = [columns]
     # A plain comparison on a literal: a NULL side is not selected by the filter, and the
     # predicate reaches the source scan (Parquet statistics, JDBC WHERE clauses).
-    cond = reduce(lambda a, b: a | b, [F.col(c) > F.lit(mark) for c in columns])
+    cond = reduce(lambda a, b: a | b, [F.col(c) > mark for c in columns])
     return src.where(cond)
 
 
 def after_key(src: DataFrame, tgt: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
     """Source rows whose integer key exceeds the target's largest key read as a 64-bit
     integer (text keys compare as numbers; non-integer text is ignored)."""
-    mark = mark_value(tgt, target_key or key, as_type="bigint")
+    mark = mark_literal(tgt, target_key or key, as_type="bigint")
     return after_mark(src, key, mark)
 
 
@@ -52,7 +55,7 @@ def after_key_since(
 def after_time(src: DataFrame, tgt: DataFrame, columns: list[str] | str) -> DataFrame:
     """Source rows where any of ``columns`` is strictly later than one mark: the latest
     value of any of those columns in the target."""
-    return after_mark(src, columns, mark_value(tgt, columns))
+    return after_mark(src, columns, mark_literal(tgt, columns))
 
 
 def unseen(
@@ -92,17 +95,17 @@ def unseen_key_since(
 
 def where_max_exceeds(df: DataFrame, a: str, b: str) -> DataFrame:
     """All rows if the largest non-NULL ``a`` is later than the largest non-NULL ``b``,
-    otherwise none.  Both maxima come from one aggregate."""
-    row = df.agg(F.max(a).alias("a"), F.max(b).alias("b")).first()
-    passes = row["a"] is not None and row["b"] is not None and row["a"] > row["b"]
+    otherwise none.  Both maxima and their comparison come from one aggregate; only the
+    verdict travels to the driver."""
+    passes = df.agg(F.coalesce(F.max(a) > F.max(b), F.lit(False)).alias("passes")).first()["passes"]
     return df if passes else df.where(F.lit(False))
 
 
 def missed_by_mark(src: DataFrame, tgt: DataFrame, time_col: str, keys: list[str]) -> DataFrame:
     """Source rows a strict time mark will never load: a non-NULL time at or before the
     target's mark, and no target row with the same ``keys`` and time."""
-    mark = mark_value(tgt, time_col)
+    mark = mark_literal(tgt, time_col)
     if mark is None:
         return src.where(F.lit(False))
-    candidates = src.where(F.col(time_col) <= F.lit(mark))
+    candidates = src.where(F.col(time_col) <= mark)
     return unseen(candidates, tgt, keys + [time_col])

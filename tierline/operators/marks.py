@@ -38,5 +38,27 @@ def high_water_mark(df: DataFrame, columns: list[str] | str, as_type: str | None
 
 
 def mark_value(df: DataFrame, columns: list[str] | str, as_type: str | None = None) -> Any:
-    """The mark as a Python value; None when the target holds no usable value."""
+    """The mark as a Python value; None when the target holds no usable value.  Use
+    :func:`mark_literal` to compare columns with it: Python has no zone-less timestamp
+    that Spark would read back as one."""
     return df.agg(mark_column(columns, as_type).alias("mark")).first()["mark"]
+
+
+def mark_literal(df: DataFrame, columns: list[str] | str, as_type: str | None = None) -> Column | None:
+    """The mark as a Spark literal of the mark's own type, or None without a mark.
+
+    The value travels through the driver in a form that converts back exactly whatever
+    the session time zone: zone-less timestamps, dates and decimals as text, zoned
+    timestamps as epoch microseconds.  Comparisons with the literal are pushed into the
+    source scan like any constant predicate.
+    """
+    mark = mark_column(columns, as_type)
+    dtype = df.select(mark.alias("m")).schema["m"].dataType.simpleString()
+    if dtype == "timestamp":
+        value = df.agg(F.unix_micros(mark).alias("m")).first()["m"]
+        return None if value is None else F.timestamp_micros(F.lit(value))
+    if dtype in ("timestamp_ntz", "date") or dtype.startswith("decimal"):
+        value = df.agg(mark.cast("string").alias("m")).first()["m"]
+        return None if value is None else F.lit(value).cast(dtype)
+    value = df.agg(mark.alias("m")).first()["m"]
+    return None if value is None else F.lit(value).cast(dtype)
