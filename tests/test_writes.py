@@ -154,9 +154,12 @@ def test_streams_survive_batches_and_restarts(spark, sf001):
 
 
 def test_daily_run_restarts_and_reruns_consistently(spark, sf0001):
-    ws = Workspace.create(spark, "test")
+    import uuid
+
+    ws = Workspace.named(spark, f"daily_{uuid.uuid4().hex[:8]}")
     first = {r.table_name: r.rows for r in daily.daily_run(spark, sf0001, ws=ws).collect()}
-    again = {r.table_name: r.rows for r in daily.daily_run(spark, sf0001, ws=ws).collect()}
+    reopened = Workspace.named(spark, ws.database)
+    again = {r.table_name: r.rows for r in daily.daily_run(spark, sf0001, ws=reopened).collect()}
     fresh = {r.table_name: r.rows for r in daily.daily_run(spark, sf0001).collect()}
     assert first == again == fresh
     _, expected = duckdb_rows(sf0001, daily.REFRESH_FACTS_AFTER_RAW_EXPIRY_SQL)

@@ -39,6 +39,17 @@ class Workspace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/warehouse'")
         return cls(spark, name, location)
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str, root: str | None = None) -> "Workspace":
+        """A workspace with a fixed name, opened again by every call: a restarted job
+        finds the tables (and the run log) an earlier attempt left."""
+        if not name.replace("_", "").isalnum():
+            raise ValueError("workspace names use letters, digits and underscores")
+        root = (root or shared_folder(spark)).rstrip("/")
+        location = f"{root}/tierline/{name}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/warehouse'")
+        return cls(spark, name, location)
+
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
