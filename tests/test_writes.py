@@ -219,3 +219,13 @@ def test_backfill_resumed_after_a_stop_equals_the_full_run(spark, sf0001):
     for day in days[10:]:
         daily.load_changes_for_day(spark, raw, src, day)
     assert sorted(map(str, spark.table(raw).collect())) == full
+
+
+def test_dynamic_overwrite_of_a_table_without_the_option_leaves_the_session_alone(spark):
+    ws = Workspace.create(spark, "test")
+    spark.sql(f"CREATE TABLE {ws.table('plain')} (k string, p string) USING parquet PARTITIONED BY (p)")
+    spark.createDataFrame([("a", "A"), ("b", "B")], "k string, p string").write.insertInto(ws.table("plain"))
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    write_dynamic(spark.createDataFrame([("b2", "B")], "k string, p string"), ws.table("plain"), "overwrite")
+    assert sorted(tuple(r) for r in spark.table(ws.table("plain")).collect()) == [("a", "A"), ("b2", "B")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before

@@ -27,6 +27,15 @@ def _session_conf(spark, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def _overwrites_dynamically(spark, table: str) -> bool:
+    """Whether the table itself carries ``partitionOverwriteMode=dynamic``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return any(
+        (r[0] or "").strip() == "Storage Properties" and "partitionoverwritemode=dynamic" in (r[1] or "").lower()
+        for r in rows
+    )
+
+
 def _ordered(df: DataFrame, table: str) -> DataFrame:
     columns = df.sparkSession.table(table).columns
     missing = [c for c in columns if c not in df.columns]
@@ -74,7 +83,12 @@ def write_dynamic(df: DataFrame, table: str, mode: str = "append") -> None:
     if mode == "append":
         data.write.insertInto(table)
     elif mode == "overwrite":
-        with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        if _overwrites_dynamically(spark, table):
             data.write.insertInto(table, overwrite=True)
+        else:
+            # Without the table option the session setting decides; it is set only for
+            # this insert, never left changed.
+            with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                data.write.insertInto(table, overwrite=True)
     else:
         raise ValueError("mode must be 'overwrite' or 'append'")
