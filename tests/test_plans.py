@@ -47,3 +47,20 @@ def test_mark_filter_is_pushed_into_jdbc(spark, sf0001):
     fresh = inc.after_mark(remote, "orderkey", 100)
     assert "GreaterThan(orderkey,100)" in _plan(fresh)
     assert fresh.count() == orders.where("orderkey > 100").count()
+
+
+def test_orders_are_combined_before_the_first_shuffle(spark, sf001):
+    """A customer holding a large share of orders must be reduced map-side: the order
+    scan feeds a partial aggregate, and only its output is exchanged."""
+    plan = reports.nation_monthly_sales_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan_branch = plan[plan.index("partial_sum"):]
+    assert "Exchange" in scan_branch and "src_orders" in scan_branch
+    assert scan_branch.index("partial_sum") < scan_branch.index("Scan parquet")
+
+
+def test_growth_uses_a_window_not_a_self_join(spark, sf001):
+    """Adjacent months are found with one window per customer; the only join left is
+    the lookup of customer names."""
+    plan = reports.consecutive_month_growth_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window [lead(" in plan
+    assert plan.count("Join ") == 1
