@@ -56,6 +56,12 @@ def test_writer_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 
+def test_repeated_refresh_cycle_adds_nothing(spark, sf0001):
+    once = sorted(map(str, daily.refresh_facts_with_retention(spark, sf0001, cycles=1).collect()))
+    twice = sorted(map(str, daily.refresh_facts_with_retention(spark, sf0001, cycles=2).collect()))
+    assert once == twice
+
+
 @pytest.mark.parametrize(
     "job",
     [extract.extract_orders_increment, extract.extract_unseen_orders, extract.extract_changes_by_time,
