@@ -152,7 +152,7 @@ def test_streams_survive_batches_and_restarts(spark, sf001):
         for i, part in enumerate(phase):
             pq.write_table(part, os.path.join(landing, f"orders-{id(part)}-{i}.parquet"))
         stream_jobs.stream_orders_to_raw(spark, landing, schema, raw, ws.path("cp1"), max_files=1)
-        stream_jobs.stream_customer_monthly_sales(spark, landing, schema, months, ws.path("cp2"), max_files=1)
+        stream_jobs.stream_customer_monthly_sales(spark, landing, schema, months, ws.path("cp2"), max_files=1, compact_every=2)
     got = spark.read.schema(stream_jobs.raw_order_schema(schema)).parquet(raw)
     assert_same_rows(got, sf001, streams.STREAM_ORDERS_TO_RAW_SQL)
     assert_same_rows(stream_jobs.customer_monthly_result(spark, months), sf001, streams.STREAM_CUSTOMER_MONTHLY_SALES_SQL)
@@ -235,3 +235,20 @@ def test_dynamic_overwrite_of_a_table_without_the_option_leaves_the_session_alon
     write_dynamic(spark.createDataFrame([("b2", "B")], "k string, p string"), ws.table("plain"), "overwrite")
     assert sorted(tuple(r) for r in spark.table(ws.table("plain")).collect()) == [("a", "A"), ("b2", "B")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_compacted_report_reads_like_the_full_history(spark):
+    from tierline.streaming.sinks import latest_by_key_sink, read_latest
+
+    ws = Workspace.create(spark, "test")
+    schema = spark.createDataFrame([], "k string, v long").schema
+    sink = latest_by_key_sink(spark, ws.path("report"), schema, ["k"], compact_every=2)
+    batches = [[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [("c", 4), (None, 4)], [("b", 5)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), i)
+        if i == 3:
+            sink(spark.createDataFrame(rows, schema), i)  # a replayed batch compacts again
+    got = sorted((tuple(r) for r in read_latest(spark, ws.path("report"), schema, ["k"]).collect()), key=str)
+    assert got == sorted([("a", 3), ("b", 5), ("c", 4), (None, 4)], key=str)
+    as_of_2 = sorted((tuple(r) for r in read_latest(spark, ws.path("report"), schema, ["k"], until=2).collect()), key=str)
+    assert as_of_2 == sorted([("a", 3), ("b", 2), (None, 1)], key=str)

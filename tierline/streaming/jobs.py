@@ -76,15 +76,18 @@ def stream_lineitem_dedup(
 
 def stream_customer_monthly_sales(
     spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
-    since: str = "1998-01-01", max_files: int | None = None, once: bool = True,
+    since: str = "1998-01-01", max_files: int | None = None, once: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
     """Customer monthly totals kept current as orders arrive; late orders update the
     month they belong to.  Read the result with :func:`customer_monthly_result`."""
     monthly = ops.customer_monthly_sales(_source(spark, source, schema, max_files), since)
-    writer = monthly.writeStream.outputMode("update").foreachBatch(latest_by_key_sink(target))
+    sink = latest_by_key_sink(spark, target, CUSTOMER_MONTHLY_SCHEMA, CUSTOMER_MONTHLY_KEYS, compact_every)
+    writer = monthly.writeStream.outputMode("update").foreachBatch(sink)
     return _finish(_run(writer, checkpoint, once), once)
 
 
+CUSTOMER_MONTHLY_KEYS = ["cust_key", "month"]
+NATION_MONTHLY_KEYS = ["region_key", "nation_key", "year", "month"]
 CUSTOMER_MONTHLY_SCHEMA = StructType.fromJson(
     {
         "type": "struct",
@@ -111,21 +114,22 @@ NATION_MONTHLY_SCHEMA = StructType.fromJson(
 
 
 def customer_monthly_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, CUSTOMER_MONTHLY_SCHEMA, ["cust_key", "month"])
+    return read_latest(spark, target, CUSTOMER_MONTHLY_SCHEMA, CUSTOMER_MONTHLY_KEYS)
 
 
 def stream_nation_monthly_sales(
     spark: SparkSession, source: str, schema: StructType, customer: DataFrame, nation: DataFrame, region: DataFrame,
-    target: str, checkpoint: str, max_files: int | None = None, once: bool = True,
+    target: str, checkpoint: str, max_files: int | None = None, once: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
     """The nation monthly report kept current as orders arrive, joining each batch of
     orders with the static customer geography.  Read it with
     :func:`nation_monthly_result`."""
     orders = _source(spark, source, schema, max_files)
     report = ops.nation_monthly_sales(orders, customer, nation, region, pre_aggregate=False)
-    writer = report.writeStream.outputMode("update").foreachBatch(latest_by_key_sink(target))
+    sink = latest_by_key_sink(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS, compact_every)
+    writer = report.writeStream.outputMode("update").foreachBatch(sink)
     return _finish(_run(writer, checkpoint, once), once)
 
 
 def nation_monthly_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, NATION_MONTHLY_SCHEMA, ["region_key", "nation_key", "year", "month"])
+    return read_latest(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS)

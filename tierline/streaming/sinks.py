@@ -4,39 +4,92 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 # Folder key of each micro-batch's rows (names starting with "_" are hidden from readers).
 BATCH_COLUMN = "batch_id"
+# Folder key of a compacted snapshot: the last batch it includes.
+SNAPSHOT_COLUMN = "upto"
+MANIFEST_SCHEMA = StructType([StructField(SNAPSHOT_COLUMN, LongType())])
 
 
-def latest_by_key_sink(path: str) -> Callable[[DataFrame, int], None]:
+def _updates(path: str) -> str:
+    return f"{path.rstrip('/')}/updates"
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
+
+
+def _manifest(path: str) -> str:
+    return f"{path.rstrip('/')}/manifest"
+
+
+def latest_by_key_sink(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], compact_every: int = 20
+) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer for an aggregation in update mode.
 
-    Each micro-batch's updated rows go to their own folder ``batch_id=<id>``, overwritten
-    as a whole, so a replayed batch rewrites the same rows instead of adding copies.
-    Readers take the newest row of each key (:func:`read_latest`).  Each batch writes only
-    the keys it changed, not the whole result.
+    Each micro-batch's updated rows go to their own folder ``updates/batch_id=<id>``,
+    overwritten as a whole, so a replayed batch rewrites the same rows instead of adding
+    copies.  Every ``compact_every`` batches the current result is written as a snapshot
+    (:func:`compact_latest`), so readers never go through more than that many batch
+    folders after the newest snapshot.  Nothing is deleted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{_updates(path)}/{BATCH_COLUMN}={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest(spark, path, schema, keys, batch_id)
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current result of a :func:`latest_by_key_sink`: per key, the row of the
-    latest batch.  NULL keys form their own groups."""
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
-    rows = spark.read.schema(full).parquet(path)
+def _snapshot_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The last batch covered by a recorded snapshot (older than ``before`` if given)."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest(path))
+    except AnalysisException:
+        return None
+    if before is not None:
+        manifest = manifest.where(F.col(SNAPSHOT_COLUMN) < F.lit(before))
+    return manifest.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def read_latest(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], until: int | None = None
+) -> DataFrame:
+    """The current result of a :func:`latest_by_key_sink` (or its state as of batch
+    ``until``): per key, the row of the latest batch.  Reads the newest usable snapshot
+    and only the batch folders after it, both chosen by partition filters; NULL keys form
+    their own groups."""
+    upto = _snapshot_batch(spark, path, before=None if until is None else until + 1)
+    batch_schema = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
+    rows = spark.read.schema(batch_schema).parquet(_updates(path))
+    if until is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= F.lit(until))
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) > F.lit(upto))
+        snap_schema = StructType(schema.fields + [StructField(SNAPSHOT_COLUMN, LongType())])
+        snap = spark.read.schema(snap_schema).parquet(_snapshots(path)).where(F.col(SNAPSHOT_COLUMN) == F.lit(upto))
+        rows = snap.withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN).unionByName(rows)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
+def compact_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str], upto: int) -> None:
+    """Write the result as of batch ``upto`` as the snapshot ``snapshots/upto=<upto>``
+    and record it in the manifest.  The snapshot is built only from older snapshots and
+    batch folders, never from itself, so a replayed batch can compact again safely."""
+    current = read_latest(spark, path, schema, keys, until=upto)
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/{SNAPSHOT_COLUMN}={upto}")
+    spark.createDataFrame([(upto,)], MANIFEST_SCHEMA).write.mode("append").parquet(_manifest(path))
+
+
 def append_unseen_sink(
     spark: SparkSession, path: str, schema: StructType, keys: list[str], partition: str, value: str
 ) -> Callable[[DataFrame, int], None]:
