@@ -147,15 +147,18 @@ def test_streams_survive_batches_and_restarts(spark, sf001):
     parts = [table.slice(i, step) for i in range(0, table.num_rows, step)]
     ws = Workspace.create(spark, "test")
     schema = spark.read.parquet(os.path.join(sf001, "src_orders.parquet")).schema
-    raw, months = ws.path("raw"), ws.path("months")
+    raw, months, nations = ws.path("raw"), ws.path("months"), ws.path("nations")
+    dims = [spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("src_customer", "src_nation", "src_region")]
     for phase in (parts[:3], parts[3:]):
         for i, part in enumerate(phase):
             pq.write_table(part, os.path.join(landing, f"orders-{id(part)}-{i}.parquet"))
         stream_jobs.stream_orders_to_raw(spark, landing, schema, raw, ws.path("cp1"), max_files=1)
         stream_jobs.stream_customer_monthly_sales(spark, landing, schema, months, ws.path("cp2"), max_files=1, compact_every=2)
+        stream_jobs.stream_nation_monthly_sales(spark, landing, schema, *dims, nations, ws.path("cp3"), max_files=1, compact_every=2)
     got = spark.read.schema(stream_jobs.raw_order_schema(schema)).parquet(raw)
     assert_same_rows(got, sf001, streams.STREAM_ORDERS_TO_RAW_SQL)
     assert_same_rows(stream_jobs.customer_monthly_result(spark, months), sf001, streams.STREAM_CUSTOMER_MONTHLY_SALES_SQL)
+    assert_same_rows(stream_jobs.nation_monthly_result(spark, nations), sf001, streams.STREAM_NATION_MONTHLY_SALES_SQL)
     shutil.rmtree(landing)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tierline.functions.columns import as_raw_text
 from tierline.functions.dates import date_floor, partition_key
 from tierline.operators import reports as ops
-from tierline.streaming.sinks import append_unseen_sink, latest_by_key_sink, read_latest
+from tierline.streaming.sinks import append_unseen_sink, latest_by_key_sink, read_latest, summed_batches_sink
 
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -87,7 +87,8 @@ def stream_customer_monthly_sales(
 
 
 CUSTOMER_MONTHLY_KEYS = ["cust_key", "month"]
-NATION_MONTHLY_KEYS = ["region_key", "nation_key", "year", "month"]
+# Names depend only on their keys, so they are carried as part of the key.
+NATION_MONTHLY_KEYS = ["region_key", "nation_key", "year", "month", "nation_name", "region_name"]
 CUSTOMER_MONTHLY_SCHEMA = StructType.fromJson(
     {
         "type": "struct",
@@ -121,15 +122,23 @@ def stream_nation_monthly_sales(
     spark: SparkSession, source: str, schema: StructType, customer: DataFrame, nation: DataFrame, region: DataFrame,
     target: str, checkpoint: str, max_files: int | None = None, once: bool = True, compact_every: int = 20,
 ) -> StreamingQuery:
-    """The nation monthly report kept current as orders arrive, joining each batch of
-    orders with the static customer geography.  Read it with
-    :func:`nation_monthly_result`."""
+    """The nation monthly report kept current as orders arrive.
+
+    Each micro-batch runs the batch report on its own orders: totals per customer and
+    month first (combined map-side, so a customer with a large share of orders is a few
+    rows), then the join with the static customer geography, with adaptive execution.
+    The report is the sum of the per-batch totals; read it with
+    :func:`nation_monthly_result`.
+    """
     orders = _source(spark, source, schema, max_files)
-    report = ops.nation_monthly_sales(orders, customer, nation, region, pre_aggregate=False)
-    sink = latest_by_key_sink(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS, compact_every)
-    writer = report.writeStream.outputMode("update").foreachBatch(sink)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return ops.nation_monthly_sales(batch, customer, nation, region)
+
+    sink = summed_batches_sink(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS, totals, compact_every)
+    writer = orders.writeStream.foreachBatch(sink)
     return _finish(_run(writer, checkpoint, once), once)
 
 
 def nation_monthly_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS)
+    return read_latest(spark, target, NATION_MONTHLY_SCHEMA, NATION_MONTHLY_KEYS, combine="sum")

@@ -60,12 +60,15 @@ def _snapshot_batch(spark: SparkSession, path: str, before: int | None = None) -
 
 
 def read_latest(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str], until: int | None = None
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], until: int | None = None, combine: str = "latest"
 ) -> DataFrame:
-    """The current result of a :func:`latest_by_key_sink` (or its state as of batch
-    ``until``): per key, the row of the latest batch.  Reads the newest usable snapshot
-    and only the batch folders after it, both chosen by partition filters; NULL keys form
-    their own groups."""
+    """The current result of a batch-folder sink (or its state as of batch ``until``).
+
+    ``combine="latest"`` takes, per key, the row of the latest batch (update-mode
+    aggregations); ``combine="sum"`` adds the value columns over all batches (per-batch
+    totals).  Reads the newest usable snapshot and only the batch folders after it, both
+    chosen by partition filters; NULL keys form their own groups.
+    """
     upto = _snapshot_batch(spark, path, before=None if until is None else until + 1)
     batch_schema = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
     rows = spark.read.schema(batch_schema).parquet(_updates(path))
@@ -76,20 +79,49 @@ def read_latest(
         snap_schema = StructType(schema.fields + [StructField(SNAPSHOT_COLUMN, LongType())])
         snap = spark.read.schema(snap_schema).parquet(_snapshots(path)).where(F.col(SNAPSHOT_COLUMN) == F.lit(upto))
         rows = snap.withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN).unionByName(rows)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
+    values = [f for f in schema.fields if f.name not in keys]
+    if combine == "sum":
+        result = rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
+        return result.select(*schema.fieldNames())
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[f.name for f in values]), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{f.name}").alias(f.name) for f in values]).select(*schema.fieldNames())
 
 
-def compact_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str], upto: int) -> None:
+def compact_latest(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], upto: int, combine: str = "latest"
+) -> None:
     """Write the result as of batch ``upto`` as the snapshot ``snapshots/upto=<upto>``
     and record it in the manifest.  The snapshot is built only from older snapshots and
     batch folders, never from itself, so a replayed batch can compact again safely."""
-    current = read_latest(spark, path, schema, keys, until=upto)
+    current = read_latest(spark, path, schema, keys, until=upto, combine=combine)
     current.write.mode("overwrite").parquet(f"{_snapshots(path)}/{SNAPSHOT_COLUMN}={upto}")
     spark.createDataFrame([(upto,)], MANIFEST_SCHEMA).write.mode("append").parquet(_manifest(path))
 
 
+def summed_batches_sink(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    totals: Callable[[DataFrame], DataFrame],
+    compact_every: int = 20,
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer for additive reports computed batch by batch.
+
+    ``totals`` turns one micro-batch into per-key totals with ordinary batch operators,
+    so each batch gets adaptive execution and map-side combining; the totals of batch
+    ``<id>`` replace the folder ``updates/batch_id=<id>`` (a replay rewrites it), and the
+    report is their sum (:func:`read_latest` with ``combine="sum"``).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{_updates(path)}/{BATCH_COLUMN}={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_latest(spark, path, schema, keys, batch_id, combine="sum")
+
+    return write
+
+
 def append_unseen_sink(
     spark: SparkSession, path: str, schema: StructType, keys: list[str], partition: str, value: str
 ) -> Callable[[DataFrame, int], None]:
