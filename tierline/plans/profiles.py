@@ -51,14 +51,16 @@ def upsert_changes(spark: SparkSession, folder: str, workspace: Workspace | None
     modified_time winning, and return the table.
 
     The first run merges into the raw change layer's rows; later runs merge into the
-    table itself.  The merged result is checkpointed before it replaces the table, so
+    table itself.  A merge that reads the table it replaces is checkpointed first, so
     the table is never overwritten while it is being read.
     """
     ws = workspace or Workspace.create(spark, "current")
     table = ws.table("current_changes")
     changes = load_extract(spark, folder, "src_changes")
     current = load_extract(spark, folder, "ods_changes").drop("etl_date")
-    for _ in range(runs):
-        merged = ws.checkpoint(merge_current(current, changes, "id", "modified_time"))
+    for run in range(runs):
+        merged = merge_current(current, changes, "id", "modified_time")
+        if run > 0:
+            merged = ws.checkpoint(merged)
         current = materialize(merged, table)
     return current
