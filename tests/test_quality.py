@@ -24,6 +24,7 @@ CASES = [
     (d.department_audit_table, d.LOAD_DEPARTMENT_AUDIT_TABLE_SQL),
     (d.department_changes, d.DEPARTMENT_CHANGES_SQL),
     (q.stale_raw_orders, q.STALE_RAW_ORDERS_SQL),
+    (q.customer_field_anomalies, q.CUSTOMER_FIELD_ANOMALIES_SQL),
 ]
 
 

@@ -112,3 +112,20 @@ def raw_versus_source(raw: DataFrame, src_as_text: DataFrame, key: str, partitio
         .otherwise("stale")
     )
     return j.select(*raw.columns, "copies", state.alias("state"))
+
+
+def field_anomalies(df: DataFrame, checks: dict[str, "F.Column"], key: str) -> DataFrame:
+    """Per named check: how many rows fail it and the smallest failing ``key``.
+
+    Every check is evaluated in one pass over the rows; the per-row flags are unpivoted
+    and summed in a single aggregation (combined map-side), so the cost is one scan and
+    one tiny shuffle whatever the number of checks.
+    """
+    names = list(checks)
+    flagged = df.select(F.col(key).alias("_key"), *[F.coalesce(c, F.lit(False)).alias(f"_c{i}") for i, c in enumerate(checks.values())])
+    pairs = ", ".join(f"'{n}', _c{i}" for i, n in enumerate(names))
+    long = flagged.select("_key", F.expr(f"stack({len(names)}, {pairs}) AS (check_name, failed)"))
+    return long.groupBy("check_name").agg(
+        F.sum(F.col("failed").cast("bigint")).alias("rows"),
+        F.min(F.when(F.col("failed"), F.col("_key"))).alias(f"first_{key}"),
+    )

@@ -4,6 +4,7 @@ partition statistics, source-to-raw reconciliation and sketch estimates."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.operators import approx
 from tierline.operators import quality as q
@@ -77,6 +78,26 @@ SELECT r.*, CASE WHEN TRY_CAST(r.orderkey AS BIGINT) IS NULL THEN 'bad_key'
 FROM r LEFT JOIN s ON TRY_CAST(r.orderkey AS BIGINT) = TRY_CAST(s.orderkey AS BIGINT)
 """
 
+CUSTOMER_FIELD_ANOMALIES_SQL = """
+WITH c AS (
+  SELECT c.*, n.nationkey AS known_nation FROM src_customer c LEFT JOIN src_nation n ON c.nationkey = n.nationkey
+), flags AS (
+  SELECT custkey, u.check_name, coalesce(u.failed, false) AS failed FROM c,
+  (VALUES ('name_missing', c.name IS NULL),
+          ('name_padded', c.name <> trim(c.name)),
+          ('name_not_ascii', NOT regexp_full_match(c.name, '[\x00-\x7F]*')),
+          ('segment_not_canonical', c.mktsegment <> upper(trim(c.mktsegment))),
+          ('segment_missing', c.mktsegment IS NULL),
+          ('nation_missing', c.nationkey IS NULL),
+          ('nation_unknown', c.nationkey IS NOT NULL AND c.known_nation IS NULL),
+          ('address_missing', c.address IS NULL),
+          ('phone_missing', c.phone IS NULL),
+          ('balance_missing', c.acctbal IS NULL)) u(check_name, failed)
+)
+SELECT check_name, sum(CAST(failed AS BIGINT)) AS rows, min(CASE WHEN failed THEN custkey END) AS first_custkey
+FROM flags GROUP BY check_name
+"""
+
 _GEO_DATE = valid_date_sql("o.orderdate")
 APPROX_DISTINCT_EXACT_SQL = f"""
 SELECT c.nationkey AS nation_key, strftime({_GEO_DATE}, '%Y') AS year, strftime({_GEO_DATE}, '%m') AS month,
@@ -129,3 +150,24 @@ def stale_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     raw = load_extract(spark, folder, "ods_orders")
     src = as_raw_text(load_extract(spark, folder, "src_orders"))
     return q.raw_versus_source(raw, src, "orderkey", "dealdate")
+
+
+def customer_field_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty-field profile of the customer snapshot before it is cleaned: per check,
+    the number of customers failing it and the smallest such customer key."""
+    customer = load_extract(spark, folder, "src_customer")
+    nations = load_extract(spark, folder, "src_nation").select(F.col("nationkey").alias("known_nation"))
+    c = customer.join(nations, customer["nationkey"] == nations["known_nation"], "left")
+    checks = {
+        "name_missing": F.col("name").isNull(),
+        "name_padded": F.col("name") != F.trim("name"),
+        "name_not_ascii": ~F.col("name").rlike("^[\\x00-\\x7F]*$"),
+        "segment_not_canonical": F.col("mktsegment") != F.upper(F.trim("mktsegment")),
+        "segment_missing": F.col("mktsegment").isNull(),
+        "nation_missing": F.col("nationkey").isNull(),
+        "nation_unknown": F.col("nationkey").isNotNull() & F.col("known_nation").isNull(),
+        "address_missing": F.col("address").isNull(),
+        "phone_missing": F.col("phone").isNull(),
+        "balance_missing": F.col("acctbal").isNull(),
+    }
+    return q.field_anomalies(c, checks, "custkey")
