@@ -42,7 +42,7 @@ def read_partitions(
 
         values = [v for v in list_partition_values(spark, table, column) if v is not None]
         if not values:
-            return df.limit(0)
+            return df.where(F.lit(False))
         return df.where(F.col(column) == F.lit(max(values)))
     return df
 
