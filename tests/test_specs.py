@@ -47,3 +47,42 @@ def test_run_sql_binds_frames_and_parameters(spark, sf0001):
     orders = load_extract(spark, sf0001, "src_orders")
     out = run_sql(spark, "SELECT count(*) AS n FROM {o} WHERE orderkey > :k", {"o": orders}, {"k": 100})
     assert out.first()["n"] == orders.where("orderkey > 100").count()
+
+
+def test_other_rules_load_like_their_jobs(spark, sf0001):
+    ws = Workspace.create(spark, "test")
+    changes = load_extract(spark, sf0001, "src_changes")
+    orders = load_extract(spark, sf0001, "src_orders")
+    two = raw_changes(spark, ws, sf0001)
+    ws2 = Workspace.create(spark, "test")
+    unseen_t = raw_changes(spark, ws2, sf0001)
+    ws3 = Workspace.create(spark, "test")
+    unseen_o = raw_orders(spark, ws3, sf0001)
+    specs = [
+        IncrementSpec("changes", two, "any_time", ("time1", "time2")),
+        IncrementSpec("changes2", unseen_t, "unseen_time", ("modified_time",)),
+        IncrementSpec("orders", unseen_o, "unseen_key", ("orderkey",), partition="dealdate", dynamic=True,
+                      date_column="orderdate", floor="1997-12-01", as_text=True),
+    ]
+    load_increments(spark, specs, {"changes": changes, "changes2": changes, "orders": orders}, extract.RUN_DATE)
+    assert _rows(spark.table(two)) == _rows(extract.extract_changes_by_two_times(spark, sf0001))
+    assert _rows(spark.table(unseen_t)) == _rows(extract.extract_unseen_changes(spark, sf0001))
+    assert _rows(spark.table(unseen_o)) == _rows(extract.extract_unseen_orders(spark, sf0001))
+
+
+def test_version_rule_matches_null_times_and_all_rule_copies(spark, sf0001):
+    ws = Workspace.create(spark, "test")
+    changes = load_extract(spark, sf0001, "src_changes")
+    target = raw_changes(spark, ws, sf0001)
+    before = spark.table(target).count()
+    spec = IncrementSpec("c", target, "unseen_version", ("id", "modified_time"))
+    load_increments(spark, [spec], {"c": changes}, extract.RUN_DATE)
+    added = spark.table(target).count() - before
+    load_increments(spark, [spec], {"c": changes}, extract.RUN_DATE)
+    assert spark.table(target).count() - before == added
+    raw = spark.table(target).drop("etl_date")
+    missing = changes.join(raw, [changes.id == raw.id, changes.modified_time.eqNullSafe(raw.modified_time)], "left_anti")
+    assert missing.count() == 0
+    copy = IncrementSpec("c", ws.table("copy"), "all")
+    load_increments(spark, [copy, copy], {"c": changes}, extract.RUN_DATE)
+    assert spark.table(ws.table("copy")).count() == 2 * changes.count()
