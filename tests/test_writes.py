@@ -255,3 +255,13 @@ def test_compacted_report_reads_like_the_full_history(spark):
     assert got == sorted([("a", 3), ("b", 5), ("c", 4), (None, 4)], key=str)
     as_of_2 = sorted((tuple(r) for r in read_latest(spark, ws.path("report"), schema, ["k"], until=2).collect()), key=str)
     assert as_of_2 == sorted([("a", 3), ("b", 2), (None, 1)], key=str)
+
+
+def test_daily_reports_from_run_totals_equal_reports_from_the_whole_fact(spark, sf0001):
+    ws = Workspace.create(spark, "test")
+    daily.daily_run(spark, sf0001, ws=ws)
+    daily.daily_run(spark, sf0001, ws=ws)
+    expected = daily.fact_reports(spark, ws, extract.RUN_DATE)
+    for name, df in expected.items():
+        got = spark.table(ws.table(f"report_{name}"))
+        assert sorted(map(str, got.collect())) == sorted(map(str, df.select(*got.columns).collect())), name

@@ -28,6 +28,12 @@ def _manifest(path: str) -> str:
     return f"{path.rstrip('/')}/manifest"
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows as the folder ``updates/batch_id=<id>`` of a batch-folder
+    table, replacing that folder only."""
+    df.write.mode("overwrite").parquet(f"{_updates(path)}/{BATCH_COLUMN}={batch_id}")
+
+
 def latest_by_key_sink(
     spark: SparkSession, path: str, schema: StructType, keys: list[str], compact_every: int = 20
 ) -> Callable[[DataFrame, int], None]:
@@ -41,7 +47,7 @@ def latest_by_key_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{_updates(path)}/{BATCH_COLUMN}={batch_id}")
+        write_batch(batch, path, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_latest(spark, path, schema, keys, batch_id)
 
@@ -115,7 +121,7 @@ def summed_batches_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals(batch).select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{_updates(path)}/{BATCH_COLUMN}={batch_id}")
+        write_batch(totals(batch).select(*schema.fieldNames()), path, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_latest(spark, path, schema, keys, batch_id, combine="sum")
 
