@@ -7,7 +7,7 @@ from tierline.operators import approx
 from tierline.plans import departments as d
 from tierline.plans import profiles as p
 from tierline.plans import quality as q
-from tierline.plans.catalog import create_table
+from tierline.catalog import create_table
 from tierline.plans.workspace import Workspace
 from tests.compare import assert_same_rows, duckdb_rows
 

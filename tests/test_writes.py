@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.plans import catalog, clean, daily, extract, maintenance, streams
+from tierline import catalog
+from tierline.plans import clean, daily, extract, maintenance, streams
 from tierline.plans.workspace import Workspace
 from tierline.sinks.partitions import write_dynamic, write_partition
 from tierline.streaming import jobs as stream_jobs

@@ -15,12 +15,12 @@ from tierline.functions.columns import AUDIT_COLUMNS
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _quote(value: str) -> str:
+def quote_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _spec(spec: dict[str, str]) -> str:
-    return ", ".join(f"`{k}` = {_quote(v)}" for k, v in spec.items())
+    return ", ".join(f"`{k}` = {quote_literal(v)}" for k, v in spec.items())
 
 
 def create_table(
@@ -41,7 +41,7 @@ def create_table(
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     ddl = f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt}"
     if opts:
-        ddl += " OPTIONS (" + ", ".join(f"{_quote(k)} {_quote(v)}" for k, v in opts.items()) + ")"
+        ddl += " OPTIONS (" + ", ".join(f"{quote_literal(k)} {quote_literal(v)}" for k, v in opts.items()) + ")"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
     spark.sql(ddl)

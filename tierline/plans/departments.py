@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tierline.functions.columns import AUDIT_COLUMNS, with_audit
 from tierline.operators.marks import mark_value
-from tierline.plans.catalog import add_partition, create_table, partition_counts
+from tierline.catalog import add_partition, create_table, partition_counts
 from tierline.plans.workspace import Workspace
 from tierline.sinks.files import delimited_options
 from tierline.sinks.partitions import write_dynamic, write_partition

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tierline.plans.catalog import create_raw_table
+from tierline.catalog import create_raw_table
 from tierline.plans.workspace import Workspace
 from tierline.sinks.partitions import write_dynamic
 from tierline.sources.tables import load_extract

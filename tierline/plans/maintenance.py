@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import as_raw_text
 from tierline.functions.dates import partition_key, valid_date
-from tierline.plans import catalog
+from tierline import catalog
 from tierline.plans.layers import raw_changes, raw_orders
 from tierline.plans.sqltext import dealdate_sql, raw_text_sql, valid_date_sql
 from tierline.plans.workspace import Workspace

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.plans.catalog import _quote, partition_columns
+from tierline.catalog import partition_columns, quote_literal
 
 
 @contextmanager
@@ -60,7 +60,7 @@ def write_partition(df: DataFrame, table: str, spec: dict[str, str], mode: str =
         raise ValueError("mode must be 'overwrite' or 'append'")
     parts = set(spec)
     data_cols = ", ".join(f"`{c}`" for c in data.columns if c not in parts)
-    spec_sql = ", ".join(f"`{k}` = {_quote(v)}" for k, v in spec.items())
+    spec_sql = ", ".join(f"`{k}` = {quote_literal(v)}" for k, v in spec.items())
     spark.sql(
         f"INSERT OVERWRITE TABLE {table} PARTITION ({spec_sql}) SELECT {data_cols} FROM {{src}}",
         src=data,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.catalog import list_partition_values
+
 
 def load_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one extracted table, stored as ``<folder>/<name>.parquet``, with its declared
@@ -38,8 +40,6 @@ def read_partitions(
     if since is not None:
         return df.where(F.col(column) >= F.lit(since))
     if latest:
-        from tierline.plans.catalog import list_partition_values
-
         values = [v for v in list_partition_values(spark, table, column) if v is not None]
         if not values:
             return df.where(F.lit(False))
