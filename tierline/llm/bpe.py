@@ -10,7 +10,6 @@ Entries whose pair has changed meanwhile are skipped when they come up.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from array import array
 from collections.abc import Iterator
@@ -21,12 +20,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import load
+from tierline.llm.tables import load, texts
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens kept by one worker, and the longest that is kept.
-CACHE_WORDS, CACHE_CHARS = 1 << 20, 64
+#: Pre-tokens kept by one task, and the longest that is kept.
+CACHE_WORDS, CACHE_CHARS = 1 << 18, 64
 #: Texts encoded at a time, by their characters.
 BLOCK_CHARS = 1 << 21
 
@@ -67,22 +66,20 @@ class RankQueue:
         return rank, sorted(self.buckets.pop(rank))
 
 
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """The merge rank of each token, which is its id too."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+
+
 class BytePairs(dict):
     """The ids of pre-tokens as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, rank_file: str, pattern: str = PATTERN) -> None:
-        with open(rank_file, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(rank_file)
         self.of_two = np.array([self.ranks.get(bytes(divmod(k, 256)), -1) for k in range(1 << 16)])
         self.split = regex.compile(pattern).findall
-        self.queue = RankQueue(max(self.tokens) + 1)
-
-    @classmethod
-    @functools.cache
-    def shared(cls, rank_file: str, pattern: str) -> BytePairs:
-        """The worker's encoder for ``rank_file``."""
-        return cls(rank_file, pattern)
+        self.queue = RankQueue(max(self.ranks.values()) + 1)
 
     def merge(self, pieces: list[bytes]) -> tuple[array, list[int]]:
         """The ids of all pre-tokens and where each one's start and end.  All of them lie in one linked list, without links from
@@ -160,7 +157,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame
     ignored).  A null or empty text has no ids; no string in a text is a special token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs.shared(rank_file, pattern)
+        pairs = BytePairs(rank_file, pattern)
 
         def block(keys: pa.Array, ids: list[bytes]) -> pa.RecordBatch:
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
@@ -176,18 +173,19 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame
                     yield block(batch.column(0)[first : row + 1], pairs.encode(texts))
                     first, texts, size = row + 1, [], 0
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, token_ids array<int>")
+    return texts(docs).mapInArrow(run, "doc_id long, token_ids array<int>")
 
 
-def decode(encoded: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
+def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that each row's ``token_ids`` stand for.  An
     unknown id is an error."""
 
     @F.arrow_udf("binary")
-    def run(ids: pa.Array) -> pa.Array:
-        token = BytePairs.shared(rank_file, pattern).tokens.__getitem__
-        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-        return pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token = {rank: token for token, rank in read_ranks(rank_file).items()}.__getitem__
+        for ids in columns:
+            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            yield pa.array([b"".join(map(token, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return encoded.withColumn("decoded", run("token_ids"))
 

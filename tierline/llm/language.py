@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import free_name, load
+from tierline.llm.tables import free_name, limit_batches, load
 from tierline.llm.words import blocks
 
 #: Language families by ISO 639-1 code.  A language not listed forms a family of its own.
@@ -37,7 +37,7 @@ _FOLD = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalpha() else 32 for
 
 def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks of a text column: the first row and the rows' feature vectors."""
-    for first, offsets, data in blocks(column, 1 << 20):
+    for first, offsets, data in blocks(column, rows=256):
         n, rows = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         b = np.append(_FOLD[data], [32, 32]).astype(np.uint32)
         one, two, three = b[:-2], b[1:-1], b[2:]
@@ -99,6 +99,7 @@ def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
     """Fit a model on at most ``sample`` rows of ``labelled`` (doc_id, text, lang), in equal
     parts from each language and chosen by a hash of doc_id.  None if no row has a label."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
+    limit_batches(labelled.sparkSession)
     known = [r[0] for r in rows.select("lang").distinct().orderBy("lang").limit(sample).collect()]
     if not known:
         return None

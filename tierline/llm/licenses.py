@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.license_texts import TEMPLATES
-from tierline.llm.tables import load
+from tierline.llm.tables import load, texts
 from tierline.llm.words import blocks, shingles, words
 
 GRAM, WINDOW = 3, 2  # any four words in common share an indexed triple
@@ -30,10 +30,10 @@ class TemplateIndex:
     """The wordings' words and an inverted index of their winnowed triples."""
 
     def __init__(self, templates: dict[str, list[str]]) -> None:
-        self.names = [name for name, texts in templates.items() for _ in texts]
+        self.names = [name for name, wordings in templates.items() for _ in wordings]
         self.words: list[np.ndarray] = []
         places = defaultdict(list)
-        for t, text in enumerate(text for texts in templates.values() for text in texts):
+        for t, text in enumerate(text for wordings in templates.values() for text in wordings):
             data = np.frombuffer(text.encode(), np.uint8)
             hashes, rows, _, _ = words(np.array([0, len(data)]), data, _BETWEEN)
             self.words.append(hashes)
@@ -116,7 +116,7 @@ def scan(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverag
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "license", "coverage", "start", "length", "matched"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return texts(docs).mapInArrow(
         run, "doc_id long, license string, coverage double, start long, length long, matched string"
     )
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import load
+from tierline.llm.tables import limit_batches, load
 
 WINDOW = 3
 
@@ -45,6 +45,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Places are ordered by doc_id, then line.  Texts of fewer than three lines and null texts
     stay as they are.  Rows with the same doc_id are taken for one document.
     """
+    limit_batches(docs.sparkSession)
     columns = [c for c in docs.columns if c.lower() != "removed_lines"]
     found = later_windows(line_windows(docs)).groupBy("doc_id").agg(F.collect_set("line").alias("__starts"))
 

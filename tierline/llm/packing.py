@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import load
+from tierline.llm.tables import load, texts
 from tierline.llm.tokens import WordTokenizer
 
 LONGEST = 4096
@@ -42,7 +42,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = LONGEST, end_id: i
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer.shared(tokenizer_file)
+        tokenizer = WordTokenizer(tokenizer_file)
         for batch in batches:
             for first, ids, counts in tokenizer.encode_blocks(batch.column(1), end_id):
                 pieces = [piece_lengths(n, longest) for n in counts.tolist()]
@@ -61,7 +61,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = LONGEST, end_id: i
                     names=["doc_id", "start", "length", "token_ids", "doc_tokens"],
                 )
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    pieces = texts(docs).mapInArrow(
         cut, "doc_id long, start long, length long, token_ids array<int>, doc_tokens long"
     )
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})

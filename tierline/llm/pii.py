@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import load
+from tierline.llm.tables import limit_batches, load
 
 ROUNDS = 8
 #: Characters permuted together; longer values are taken in pieces of this length.
@@ -169,17 +169,17 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     fail their check, such as a card number with a wrong check digit, are left alone.
     """
     columns = [c for c in docs.columns if c.lower() != "pii"]
-    rows = docs.select(*columns)
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf("text string, pii array<struct<kind string, start int, length int>>")
-    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = Pseudonyms(key)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
-        for column in texts:
+        for column in columns:
             pairs = [(None, []) if (text := x.as_py()) is None else names.replace(text) for x in column]
             yield pa.StructArray.from_arrays([pa.array([t for t, _ in pairs], pa.string()), pa.array([f for _, f in pairs], kind)], ["text", "pii"])
 
-    return rows.withColumn("text", run(F.col("text").cast("string"))).select(
+    return docs.select(*columns).withColumn("text", run(F.col("text").cast("string"))).select(
         *(F.col("text.text") if c == "text" else F.col(f"`{c}`") for c in columns), F.col("text.pii")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -21,6 +22,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text of ``docs``, for functions that take Arrow batches."""
+    limit_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python in batches of a few megabytes.  By default a
+    batch takes up to 10,000 texts or 64 MB, which both sides hold several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -2,12 +2,11 @@
 
 For byte-level tokenizers that lower the case, drop white space and never merge across it,
 a text's ids are the ids of its white-space separated words, one after the other.  Words are looked up in a bounded
-cache kept by the Python worker, so the tokenizer sees only new words.
+cache kept for one task, so the tokenizer sees only new words.
 """
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
@@ -17,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words kept by one worker (about 150 bytes each).
-CACHE_WORDS = 1 << 20
+#: Words kept by one task (about 200 bytes each).
+CACHE_WORDS = 1 << 18
 #: Texts encoded at a time, by their characters.
 BLOCK_CHARS = 1 << 21
 #: Separators for Python that the tokenizers take for symbols.
@@ -65,12 +64,6 @@ class WordTokenizer:
         tokenizer.encode_special_tokens = True
         self.words = _Words(tokenizer)
 
-    @classmethod
-    @functools.cache
-    def shared(cls, path: str) -> WordTokenizer:
-        """The worker's tokenizer for ``path``."""
-        return cls(path)
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.words) > CACHE_WORDS:

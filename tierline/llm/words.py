@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; one longer text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -42,9 +42,9 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of a text column: the first row, the rows' byte offsets (one more than rows)
-    and the bytes.  Null texts are empty."""
+def blocks(column: pa.Array, limit: int = BLOCK_BYTES, rows: int = 1 << 16) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of a text column, of at most ``rows`` rows each: the first row, the rows' byte
+    offsets (one more than rows) and the bytes.  Null texts are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -54,6 +54,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
+        stop = min(stop, row + rows)
         yield row, ends[row : stop + 1] - ends[row], data[ends[row] : ends[stop]]
         row = stop
 
