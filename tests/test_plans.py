@@ -53,9 +53,12 @@ def test_orders_are_combined_before_the_first_shuffle(spark, sf001):
     """A customer holding a large share of orders must be reduced map-side: the order
     scan feeds a partial aggregate, and only its output is exchanged."""
     plan = reports.nation_monthly_sales_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    scan_branch = plan[plan.index("partial_sum"):]
-    assert "Exchange" in scan_branch and "src_orders" in scan_branch
-    assert scan_branch.index("partial_sum") < scan_branch.index("Scan parquet")
+    # The plan is written from the result down to the scans; the orders come in by the
+    # scan that reads totalprice, and the nearest steps above it are those it passes first.
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "totalprice" in line)
+    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "partial_sum" in line]
+    assert "partial_sum" in above[0]
 
 
 def test_growth_uses_a_window_not_a_self_join(spark, sf001):

@@ -60,13 +60,15 @@ def create_department_table(spark: SparkSession, table: str) -> None:
 
 def department_files(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Parse department file lines into a tab-delimited table partitioned by etl_date,
-    with malformed lines kept in a quarantine table; returns the table read back."""
+    with malformed lines kept in a quarantine table; returns the table read back.
+
+    Loading again replaces the days present in the files, and the quarantine."""
     ws = workspace or Workspace.create(spark, "dept")
     good, bad = parse_department_lines(load_extract(spark, folder, "dept_lines"))
     create_department_table(spark, ws.table("dept"))
-    write_dynamic(good, ws.table("dept"), "append")
+    write_dynamic(good, ws.table("dept"), "overwrite")
     create_table(spark, ws.table("dept_quarantine"), bad.schema)
-    bad.write.insertInto(ws.table("dept_quarantine"))
+    bad.write.insertInto(ws.table("dept_quarantine"), overwrite=True)
     return spark.table(ws.table("dept"))
 
 

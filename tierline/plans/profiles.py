@@ -50,17 +50,18 @@ def upsert_changes(spark: SparkSession, folder: str, workspace: Workspace | None
     """Merge source changes into a current-state table keyed by id, newest
     modified_time winning, and return the table.
 
-    The first run merges into the raw change layer's rows; later runs merge into the
-    table itself.  A merge that reads the table it replaces is checkpointed first, so
+    Where there is no such table yet, the first run merges into the raw change layer's
+    rows; all others merge into the table itself.  A merge that reads the table it replaces is checkpointed first, so
     the table is never overwritten while it is being read.
     """
     ws = workspace or Workspace.create(spark, "current")
     table = ws.table("current_changes")
     changes = load_extract(spark, folder, "src_changes")
-    current = load_extract(spark, folder, "ods_changes").drop("etl_date")
+    stands = spark.catalog.tableExists(table)
+    current = spark.table(table) if stands else load_extract(spark, folder, "ods_changes").drop("etl_date")
     for run in range(runs):
         merged = merge_current(current, changes, "id", "modified_time")
-        if run > 0:
+        if stands or run > 0:
             merged = ws.checkpoint(merged)
         current = materialize(merged, table)
     return current

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import clean, daily, departments, extract, increments, maintenance, profiles, quality, reports, streams, transforms
+from tierline.plans import analysis, clean, daily, departments, extract, increments, maintenance, profiles, quality, reports, specs, streams, transforms
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +19,11 @@ JOBS: dict[str, Job] = {
     "orders-with-geography": reports.orders_with_geography,
     "distinct-customers-estimate": quality.distinct_customers_estimate,
     "order-value-quantiles": quality.order_value_quantiles,
+    "supplier-monthly-performance": analysis.supplier_monthly_performance,
+    "customer-order-cohorts": analysis.customer_order_cohorts,
+    "region-load": analysis.region_load,
     # Raw layer
+    "load-table-list": specs.load_table_list,
     "extract-snapshots": extract.extract_snapshots,
     "extract-orders-increment": extract.extract_orders_increment,
     "extract-unseen-orders": extract.extract_unseen_orders,

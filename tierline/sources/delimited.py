@@ -33,9 +33,9 @@ def parse_delimited_lines(
     Returns ``(good, bad)``: good rows carry the typed fields plus every other input
     column; bad rows are the input rows unchanged, for quarantine.
     """
-    body = F.regexp_replace(F.col(line), "\r$", "")
+    body = F.regexp_replace(F.col(line), r"\r\z", "")
     parts = F.split(body, sep, -1)
-    digits = r"^-?[0-9]+$" if allow_sign else r"^[0-9]+$"
+    digits = r"^-?[0-9]+\z" if allow_sign else r"^[0-9]+\z"
     fields = {}
     checks = [F.size(parts) == len(names)]
     for i, name in enumerate(names):

@@ -57,7 +57,7 @@ def stream_changes_to_raw(
     """Change rows into the raw change layer at ``target`` (partitioned by etl_date),
     appending each ``keys`` version not yet loaded under ``etl_date=run``."""
     target_schema = StructType(schema.fields + [StructField("etl_date", StringType())])
-    sink = append_unseen_sink(spark, target, target_schema, list(keys), "etl_date", run)
+    sink = append_unseen_sink(spark, target, target_schema, list(keys), "etl_date", run, time=keys[-1])
     writer = _source(spark, source, schema, max_files).writeStream.foreachBatch(sink)
     return _finish(_run(writer, checkpoint, once), once)
 

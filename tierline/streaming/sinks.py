@@ -75,7 +75,7 @@ def read_latest(
     totals).  Reads the newest usable snapshot and only the batch folders after it, both
     chosen by partition filters; NULL keys form their own groups.
     """
-    upto = _snapshot_batch(spark, path, before=None if until is None else until + 1)
+    upto = _snapshot_batch(spark, path, before=until)
     batch_schema = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
     rows = spark.read.schema(batch_schema).parquet(_updates(path))
     if until is not None:
@@ -129,18 +129,21 @@ def summed_batches_sink(
 
 
 def append_unseen_sink(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str], partition: str, value: str
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], partition: str, value: str, time: str
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer that appends rows whose ``keys`` (NULL matching NULL) the
     target at ``path`` does not hold yet, under ``partition=value``.
 
     The check runs against the target as it is when the batch runs, so a replayed batch
-    finds its rows already written and adds nothing.
+    finds its rows already written and adds nothing.  ``time`` is the one of the keys that
+    bounds what is read of the target: its range in the batch, and NULLs.
     """
     from tierline.operators.increments import unseen
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = spark.read.schema(schema).parquet(path)
+        low, high = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        bounds = [F.lit(x).cast(schema[time].dataType) for x in (low, high)]
+        target = spark.read.schema(schema).parquet(path).where(F.col(time).isNull() | F.col(time).between(*bounds))
         fresh = unseen(batch.dropDuplicates(keys), target, keys, null_safe=True)
         fresh.withColumn(partition, F.lit(value)).write.mode("append").partitionBy(partition).parquet(path)
 
