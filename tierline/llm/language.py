@@ -146,8 +146,9 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     if model is None:
         return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     found = free_name(docs, "found")
+    once = run.asNondeterministic()  # else a filter on the result would predict again
     has_letter: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn(found, run(F.col("text").cast("string"))).select(
+    return docs.withColumn(found, once(F.col("text").cast("string"))).select(
         *kept,
         F.when(has_letter, F.col(f"{found}.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(has_letter, F.col(f"{found}.score")).otherwise(0.0).alias("score"),

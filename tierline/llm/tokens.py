@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 #: Words kept by one task (about 200 bytes each).
 CACHE_WORDS = 1 << 18
 #: Texts encoded at a time, by their characters.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 19
 #: Separators for Python that the tokenizers take for symbols.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 #: Western letters with at most one mark behind them: no normalisation but lower case applies.
