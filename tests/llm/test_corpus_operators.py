@@ -24,6 +24,20 @@ def test_equal_texts(spark):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact.duplicate_report(rows).collect()}
     assert got == {0: (0, 3, True), 1: (0, 3, False), 6: (0, 3, False), 2: (2, 2, True), 3: (2, 2, False), 4: (4, 1, True), 5: (5, 1, True), 7: (7, 1, True)}
     assert exact.duplicate_report(rows.limit(0)).count() == 0
+    assert sorted(r.doc_id for r in exact.without_duplicates(rows).collect()) == [0, 2, 4, 5, 7]
+
+
+def test_equal_texts_in_repeated_rows_and_rows_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(exact, "FILTER_KEYS", 2)  # several filters, each asked by several tasks
+    texts = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (None, "a"), (None, "c"), (None, "c")] + [(k, f"text {k // 2}") for k in range(10, 50)]
+    rows = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(texts)], "doc_id long, text string, kept long")
+    report = exact.duplicate_report(rows).collect()
+    assert len(report) == len(texts) and {(r.keep_id, r.group_size) for r in report if r.doc_id is None} == {(1, 3), (None, 2)}
+    left = exact.without_duplicates(rows)
+    assert left.columns == rows.columns
+    expected = {(1, "a"), (1, "b"), (None, "c")} | {(k, f"text {k // 2}") for k in range(10, 50, 2)}
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    assert len(got) == len(expected) and set(got) == expected
 
 
 @pytest.fixture(scope="module")
@@ -80,13 +94,14 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-40, 40, (600, 6))
     vectors[200:400] = vectors[7]  # a very common vector
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1001, []), (1002, [1, None, 2, 3, 4, 5])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(50, vectors[50].tolist()), (1000, None), (1001, []), (1002, [1, None, 2, 3, 4, 5])]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = sorted(tuple(r) for r in topk.top_k(df, F.col("vec_id") % 50 == 0, 5).collect())
     expected = []
     for q in range(0, 600, 50):
         scores = vectors @ vectors[q]
-        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        found = [(-int(s), i) for i, s in enumerate(scores) if i != q]
+        best = sorted(found + [x for x in found if x[1] == 50])[:5]  # the repeated row
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert got == expected
     assert topk.top_k(df.limit(0), F.col("vec_id") % 50 == 0, 5).count() == 0

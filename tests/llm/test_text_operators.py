@@ -80,6 +80,8 @@ def test_pseudonyms_keep_formats_and_links():
     again, found_again = names.replace(new)
     assert [f["kind"] for f in found_again] == [f["kind"] for f in found]  # still valid values
     assert names.replace("call 212-555-0100")[0][5:].replace("-", "") == "".join(c for c in new.split("(")[1][:13] if c.isdigit())
+    new, found = names.replace("+44 20 7946 0958 or +442079460958, +1 2 3 4")  # made-up numbers
+    assert [f["kind"] for f in found] == ["international"] * 2 and new[:3] == "+44" and new[:16].replace(" ", "") == new[20:33]
     assert names.replace("4111111111111112, 1998-02-30, 999.1.1.1") == ("4111111111111112, 1998-02-30, 999.1.1.1", [])
     for size in (2, 10, 97):
         assert sorted(names.permute("t", v, size) for v in range(size)) == list(range(size))

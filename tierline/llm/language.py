@@ -97,7 +97,8 @@ class LanguageModel:
 
 def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES, sample: int = SAMPLE) -> LanguageModel | None:
     """Fit a model on at most ``sample`` rows of ``labelled`` (doc_id, text, lang), in equal
-    parts from each language and chosen by a hash of doc_id.  None if no row has a label."""
+    parts from each language and chosen by a hash of doc_id.  Of rows with equal doc_ids and
+    labels one is used, of rows without a doc_id none.  None if no row has a label."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
     limit_batches(labelled.sparkSession)
     known = [r[0] for r in rows.select("lang").distinct().orderBy("lang").limit(sample).collect()]
@@ -111,8 +112,9 @@ def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
             for first, x in features(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first : first + len(x)], pa.array([r.tobytes() for r in x])], names=["lang", "x"])
 
-    found = F.broadcast(chosen.select("lang", "doc_id"))  # at most ``sample`` ids
-    got = rows.join(found, ["lang", "doc_id"]).select("lang", "text").mapInArrow(vectors, "lang string, x binary").toArrow()
+    found = F.broadcast(chosen.select("lang", "doc_id").distinct())  # at most ``sample`` ids
+    picked = rows.join(found, ["lang", "doc_id"]).dropDuplicates(["lang", "doc_id"])
+    got = picked.select("lang", "text").mapInArrow(vectors, "lang string, x binary").toArrow()
     lang = np.array(got["lang"].to_pylist(), object)
     x = np.frombuffer(b"".join(got["x"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     own = {code: name for name, codes in families.items() for code in codes}
@@ -156,8 +158,8 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def held_out(doc_id: Column) -> Column:
-    """A fifth of the documents, never used for training."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    """A fifth of the documents and those without a doc_id, never used for training."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

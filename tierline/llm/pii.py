@@ -40,6 +40,7 @@ _PATTERN = re.compile(
           | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
           | (?P<card>\d(?:[ -]?\d){11,18})(?!\w)
           | (?:\+\d{1,3}[ .-]?)?(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)
+          | \+(?P<international>[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?!\w)
         )""",
     re.X,
 )
@@ -56,6 +57,7 @@ class Pseudonyms:
             "credential": lambda v: self.characters("credential", v),
             "social": lambda v: self.characters("social", v),
             "phone": lambda v: self.characters("phone", v),
+            "international": self.international,
             "account": self.account,
             "address": self.address,
             "date": self.date,
@@ -94,6 +96,11 @@ class Pseudonyms:
                 out[i] = sets[text[i]][digit]
         return "".join(out)
 
+    def international(self, text: str) -> str | None:
+        """The first two digits stay: country codes differ in length, not all are in use."""
+        digits = re.sub(r"\D", "", text)
+        return _fill(text, digits[:2] + self.characters("international", digits[2:])) if 8 <= len(digits) <= 15 else None
+
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
         if luhn(digits):

@@ -119,8 +119,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The ``k`` best scores of each query: query_id, rank (from 1), vec_id and score.
 
     ``vectors`` has vec_id and ``vector``, an array of whole numbers; ``is_query`` tells
-    which rows are queries too.  Every other row is a candidate for a query.  Equal scores
-    go to the smaller vec_id.  Null or empty vectors, those with a null component and those
+    which rows are queries too.  Every row with another vec_id is a candidate for a query,
+    repeated rows too; a repeated query is searched once, with its smallest vector.  Equal
+    scores go to the smaller vec_id.  Null or empty vectors, those with a null component and those
     of another length than the first sampled one take no part.  Scores that could reach
     2^53 are an error.
     """
@@ -170,7 +171,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     n_blocks = F.element_at(F.array(*(F.lit(int(b)) for b in blocks)), F.col("cell") + 1)
     spread = lambda seed, parts: F.pmod(F.xxhash64("vec_id", F.lit(seed)), parts).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
-    routed = placed.where("is_query").select("vec_id", "vector").mapInArrow(route, "vec_id long, vector array<long>, floor double, cell int, blocks int")
+    routed = placed.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector")).mapInArrow(route, "vec_id long, vector array<long>, floor double, cell int, blocks int")
     routed = routed.select("vec_id", "vector", "floor", "cell", spread(2, F.lit(query_parts)).alias("part"), every(F.col("blocks")).alias("block"))
     stored = placed.select("vec_id", "vector", "cell", spread(1, n_blocks).alias("block"), every(F.lit(query_parts)).alias("part"))
 
