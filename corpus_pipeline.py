@@ -15,11 +15,6 @@ from tierline.llm import exact, language, near, packing, pii
 from tierline.llm.tables import load, new_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any language (null texts and those without a letter) go.  A missing
     ``lang`` is filled in with the prediction."""
@@ -29,13 +24,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts, the document with the smallest doc_id stays."""
-    return _without(docs, exact.duplicate_report(docs).where("NOT kept"))
+    """Of equal texts, the document with the smallest doc_id stays; of repeated rows, one."""
+    return exact.without_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near-duplicate texts, the document with the smallest doc_id stays."""
-    return _without(docs, near.near_duplicates(docs).where("doc_id != class_id"))
+    """Of each class of near-duplicate texts, the document with the smallest doc_id stays.
+    Rows without a doc_id stay."""
+    dropped = near.near_duplicates(docs).where("doc_id != class_id")
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
