@@ -101,11 +101,17 @@ def train(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
     labels one is used, of rows without a doc_id none.  None if no row has a label."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
     limit_batches(labelled.sparkSession)
-    known = [r[0] for r in rows.select("lang").distinct().orderBy("lang").limit(sample).collect()]
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").limit(sample).collect()}
+    known = list(counts)
     if not known:
         return None
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, sample // len(known)))
+    each = max(1, sample // len(known))
+    # Low hashes come first, so only the lowest ones, some twice as many as needed, are ranked.
+    low = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (2 * each + 20) / n))))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**32))
+    few = rows.select("lang", "doc_id", place.alias("place")).where(F.col("place") < F.element_at(low, F.col("lang")) * 2**32)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= each)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
