@@ -4,14 +4,16 @@ expected rows written by hand."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tierline.functions.dates import normalize_timestamp_text, partition_key
-from tierline.plans import analysis, daily, departments, profiles, specs
+from tierline.plans import analysis, clean, daily, departments, extract, profiles, publish, specs
 from tierline.plans.workspace import Workspace
 from tierline.sources.delimited import parse_delimited_lines
+from tierline.sources.jdbc import JdbcConnection, read_jdbc
 from tierline.streaming import sinks
 
 
@@ -69,6 +71,27 @@ def test_a_second_run_date_restores_no_raw_rows(spark, sf0001):
     held, cleaned = raw.count(), spark.table(fact).count()
     daily.daily_run(spark, sf0001, run="20240307", ws=ws)
     assert spark.table(ws.table("orders")).count() == held and spark.table(fact).count() == cleaned
+    conn = JdbcConnection(f"jdbc:derby:memory:d{uuid.uuid4().hex[:10]};create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    reports = {publish.NATION_REPORT_TABLE: "report_nation_monthly", publish.GROWTH_REPORT_TABLE: "report_customer_growth"}
+    for remote, report in reports.items():
+        publish.replace_remote(spark, spark.table(ws.table(report)).limit(1), conn, remote)
+    publish.publish_detail_reports(spark, ws, "20240307", conn)
+    for remote, report in reports.items():
+        assert read_jdbc(spark, conn, remote).exceptAll(spark.table(ws.table(report))).count() == 0
+        assert read_jdbc(spark, conn, remote).count() == spark.table(ws.table(report)).count()
+
+
+def test_a_standing_raw_table_is_extended_and_expired_orders_stay_away(spark, sf0001):
+    ws = Workspace.create(spark, "test")
+    raw = ws.table("orders")
+    extract.extract_orders_increment(spark, sf0001, ws=ws)
+    clean.build_order_facts(spark, raw, ws.table("fact_orders"), keep_raw=1)
+    held = spark.table(raw).count()
+    assert extract.extract_orders_increment(spark, sf0001, ws=ws).count() == held
+    # A made-up order that only the given source has.
+    new = spark.read.parquet(f"{sf0001}/src_orders.parquet").limit(1).withColumns({"orderkey": F.lit(10**9), "orderdate": F.lit("1999-01-02")})
+    assert extract.extract_orders_increment(spark, sf0001, ws=ws, src=new).where("orderkey = '1000000000' AND dealdate = '19990102'").count() == 1
+    assert spark.table(raw).count() == held + 1
 
 
 def test_replay_after_a_stop_rebuilds_the_snapshot(spark):

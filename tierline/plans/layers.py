@@ -7,6 +7,8 @@ catalog tables of the workspace.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from tierline.catalog import create_raw_table
@@ -26,6 +28,12 @@ def stored_raw_table(spark: SparkSession, ws: Workspace, folder: str, extract: s
     return name
 
 
+def standing_table(spark: SparkSession, ws: Workspace, folder: str, table: str, store: Callable[[SparkSession, Workspace, str], str]) -> str:
+    """The raw table as it stands in the workspace; ``store`` sets it up if there is none."""
+    name = ws.table(table)
+    return name if spark.catalog.tableExists(name) else store(spark, ws, folder)
+
+
 def raw_orders(spark: SparkSession, ws: Workspace, folder: str) -> str:
     """The raw order layer, all text, partitioned by business date ``dealdate``."""
     return stored_raw_table(spark, ws, folder, "ods_orders", "orders", "dealdate")
