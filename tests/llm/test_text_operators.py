@@ -87,6 +87,26 @@ def test_pseudonyms_keep_formats_and_links():
         assert sorted(names.permute("t", v, size) for v in range(size)) == list(range(size))
 
 
+@pytest.mark.parametrize(
+    ("text", "value", "kind"),
+    [  # Made-up personal data next to other numbers.
+        ("call 555-123-4567 24 hours", "555-123-4567", "phone"),
+        ("17 4111111111111111", "4111111111111111", "card"),
+        ("2024 4111 1111 1111 1111", "4111 1111 1111 1111", "card"),
+        ("2024-4111-1111-1111-1111.", "4111-1111-1111-1111", "card"),
+        ("4111 1111 1111 1111 25", "4111 1111 1111 1111", "card"),
+        ("to BE68539007547034 EUR 5", "BE68539007547034", "account"),
+        ("AB13 BE68 5390 0754 7034", "BE68 5390 0754 7034", "account"),
+        ("AB12 CDEF GHIJ KLMN@mail.example", "KLMN", "email"),
+    ],
+)
+def test_personal_data_next_to_other_numbers(text, value, kind):
+    new, found = pii.Pseudonyms(b"test key").replace(text)
+    assert found == [{"kind": kind, "start": text.index(value), "length": len(value)}]
+    before, after = text.split(value)
+    assert new.startswith(before) and new.endswith(after) and len(new) == len(text) and value not in new
+
+
 def test_pseudonyms_keep_rows_and_columns(docs):
     out = pii.pseudonymize(docs, b"k")
     assert out.columns == ["doc_id", "text", "lang", "pii"] and out.count() == docs.count()

@@ -28,22 +28,28 @@ PIECE = 48
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # to the end of 2099
 
-_PATTERN = re.compile(
-    r"""(?P<email>(?<![\w.+%-])[\w.+%-]+(?=@[\w-]+\.[\w.-]*\w))
-      | (?P<credential>\bAKIA[0-9A-Z]{16}\b
+_WORDS = [
+    r"(?P<email>(?<![\w.+%-])[\w.+%-]+(?=@[\w-]+\.[\w.-]*\w))",
+    r"""(?P<credential>\bAKIA[0-9A-Z]{16}\b
           | (?<=\bpassword=)[^\s"',;]{6,} | (?<=\btoken=)[^\s"',;]{8,}
-          | (?<=\btoken\ =\ ")[^\s"]{8,} | (?<=\bsecret=)[^\s"',;]{8,} | (?<=\bapi_key=)[^\s"',;]{8,})
-      | (?P<account>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-      | (?<![\w.-])(?:
-            (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-          | (?P<date>\d{4}-\d\d-\d\d | \d\d[./]\d\d[./]\d{4})(?!\w)
-          | (?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-          | (?P<card>\d(?:[ -]?\d){11,18})(?!\w)
-          | (?:\+\d{1,3}[ .-]?)?(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)
-          | \+(?P<international>[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?!\w)
-        )""",
-    re.X,
-)
+          | (?<=\btoken\ =\ ")[^\s"]{8,} | (?<=\bsecret=)[^\s"',;]{8,} | (?<=\bapi_key=)[^\s"',;]{8,})""",
+    r"(?P<account>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)",
+]
+_NUMBERS = [
+    r"(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)",
+    r"(?P<date>\d{4}-\d\d-\d\d | \d\d[./]\d\d[./]\d{4})(?!\w)",
+    r"(?P<social>\d{3}-\d\d-\d{4})(?![\w-])",
+    r"(?P<card>\d(?:[ -]?\d){11,18})(?!\w)",
+    r"(?:\+\d{1,3}[ .-]?)?(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)",
+    r"\+(?P<international>[1-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?!\w)",
+]
+_PATTERN = re.compile("|".join([*_WORDS, rf"(?<![\w.-])(?:{'|'.join(_NUMBERS)})"]), re.X)
+_KINDS = [re.compile(p, re.X) for p in _WORDS + _NUMBERS]
+#: Where a value may start or end within a row of numbers.
+_START, _END = re.compile(r"\+?\(?(?<!\w)\w"), re.compile(r"\w\)?(?!\w)")
+#: How cards are written.  One in ten rows of digits has a valid check digit by chance, so
+#: parts of a longer row count as cards only in these forms.
+_CARD = re.compile(r"\d{12,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
 _MAY_HOLD = re.compile("[0-9@=]")
 
 
@@ -141,16 +147,43 @@ class Pseudonyms:
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """``text`` with pseudonyms, and the kind, start and length of each."""
         found: list[dict] = []
-
-        def one(m: re.Match[str]) -> str:
-            kind = m.lastgroup
+        if not _MAY_HOLD.search(text):
+            return text, found
+        out, done, at = [], 0, 0
+        while m := _PATTERN.search(text, at):
+            at, kind = m.end(), m.lastgroup
             new = self.make[kind](m[kind])
+            values = [(*m.span(kind), kind, new)]
             if new is None:
-                return m[0]
-            found.append({"kind": kind, "start": m.start(kind), "length": len(new)})
-            return m[0][: m.start(kind) - m.start()] + new + m[0][m.end(kind) - m.start() :]
-
-        return (_PATTERN.sub(one, text), found) if _MAY_HOLD.search(text) else (text, found)
+                values, at = self.within(text, m.start(), m.end())
+            for start, end, kind, new in values:
+                found.append({"kind": kind, "start": start, "length": len(new)})
+                out += [text[done:start], new]
+                done = end
+        return "".join([*out, text[done:]]), found
+
+    def within(self, text: str, start: int, stop: int) -> tuple[list[tuple[int, int, str, str]], int]:
+        """Start, end, kind and pseudonym of the values in a row of numbers that is no valid
+        value as a whole, and where the row ends.  All kinds and lengths are tried at each
+        number; of values that overlap, the longest stays."""
+        valid = []
+        while first := _START.search(text, start, stop):
+            start = first.end()
+            for pattern in _KINDS:
+                if whole := pattern.match(text, first.start()):
+                    stop = max(stop, whole.end())
+                    ends = [e.end() for e in _END.finditer(text, *whole.span())]
+                    for m in (whole, *(pattern.match(text, first.start(), e) for e in ends if e < whole.end())):
+                        if m and (m.lastgroup != "card" or _CARD.fullmatch(m["card"])):
+                            new = self.make[m.lastgroup](m[m.lastgroup])
+                            if new is not None:
+                                valid.append((*m.span(m.lastgroup), m.lastgroup, new))
+        kept, taken = [], set()
+        for value in sorted(valid, key=lambda v: v[0] - v[1]):
+            if taken.isdisjoint(range(*value[:2])):
+                taken.update(range(*value[:2]))
+                kept.append(value)
+        return sorted(kept), stop
 
 
 def luhn(digits: str) -> int:
@@ -173,7 +206,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     characters of each).  A column that has that name already is replaced.
 
     Other columns and the row count stay as they are; a null text stays null.  Numbers that
-    fail their check, such as a card number with a wrong check digit, are left alone.
+    fail their check, such as a card number with a wrong check digit, are left alone, but
+    values that stand next to other numbers are found.
     """
     columns = [c for c in docs.columns if c.lower() != "pii"]
     limit_batches(docs.sparkSession)
