@@ -74,6 +74,20 @@ def test_near_duplicate_classes_match_brute_force(spark, near_texts):
     assert near.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    # Made-up texts: all share a passage and are just below the threshold, but for pairs that
+    # share a little more.
+    rng = random.Random(4)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    passage, texts = fresh(204), []
+    for _ in range(30):
+        more = fresh(8)
+        texts += [f"{passage} {more} {fresh(20)}" for _ in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near.near_duplicates(rows).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     got = {r.set_id: r.class_id for r in near.components(links).collect()}
