@@ -88,6 +88,23 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark):
     assert got == {i: i - i % 2 for i in range(60)}
 
 
+def test_many_near_duplicates_of_one_text_that_differ_from_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near, "PART", 8)  # so that this many texts make many parts
+    # Made-up texts: each copy has other words changed, so it is close to the original only.
+    rng = random.Random(6)
+    original = [f"w{rng.randrange(10**9)}" for _ in range(800)]
+    texts = []
+    for _ in range(500):
+        copy = list(original)
+        for i in rng.sample(range(800), 12):
+            copy[i] = f"w{rng.randrange(10**9)}"
+        texts.append(" ".join(copy))
+    texts[300] = " ".join(original)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # The join aims at a recall of 99%.
+    assert near.near_duplicates(rows).where("class_id != 0").count() <= (1 - near.RECALL) * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     got = {r.set_id: r.class_id for r in near.components(links).collect()}
