@@ -131,3 +131,9 @@ def test_licenses_are_found_when_altered(spark, docs):
     assert set(got) == {1, 2} and got[1].license == got[2].license == "MIT" and 0.8 <= got[1].coverage < 1 == got[2].coverage
     assert altered[got[1].start : got[1].start + got[1].length] == got[1].matched
     assert licenses.scan(docs).count() == 0
+
+
+def test_license_notice_after_a_passing_mention(spark):
+    text = "See the GNU General Public License for your rights and duties. This work is licensed under the GNU General Public License, version 3."
+    got = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, r.coverage, r.matched) for r in got] == [("GPL-3.0", 1.0, text[text.index("This") : -1])]

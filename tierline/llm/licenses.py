@@ -51,9 +51,9 @@ class TemplateIndex:
         seen = set()
         for i in np.flatnonzero(self.keys[at] == grams).tolist():
             for t, k in self.places[int(grams[i])]:
-                # Neighbouring places lie in one band.
-                if not seen & {(t, (i - k) // BAND + d) for d in (-1, 0, 1)}:
-                    seen.add((t, (i - k) // BAND))
+                # Places nearby are kept: an alignment from one does not cover another's whole band.
+                if (t, i - k) not in seen:
+                    seen.add((t, i - k))
                     yield t, i - k
 
 
