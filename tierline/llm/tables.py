@@ -47,3 +47,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     shared = context.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def usual_length(vectors: DataFrame) -> int:
+    """The most frequent length of the arrays in ``vector``; of equally frequent ones, the
+    longest; 0 if there are none."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length"))
+    return (lengths.first() or [0])[0]
