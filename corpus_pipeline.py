@@ -29,10 +29,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of near-duplicate texts, the document with the smallest doc_id stays.
-    Rows without a doc_id stay."""
-    dropped = near.near_duplicates(docs).where("doc_id != class_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each class of near-duplicate texts, the one with the smallest doc_id stays.  Rows
+    that share a doc_id are judged each by its own text."""
+    return near.without_near_duplicates(docs)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
