@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import fuse
-from tierline.llm.tables import checkpointed, free_name, load
+from tierline.llm.tables import checkpointed, columns, free_name, load
 
 #: Digests in one filter: bounds the memory of the task that builds or asks it.
 FILTER_KEYS = 1 << 18
@@ -135,10 +135,10 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     marked = docs.withColumn(digest, F.sha2(normalized(F.col("text")), 256)).alias("docs")
     same = F.col("docs.doc_id").eqNullSafe(doc_id) & (F.col(f"docs.{digest}") == F.col("report.text_sha256"))
     repeated = report.where("kept AND count > 1")
-    once = marked.join(report.where("NOT kept OR count > 1").alias("report"), same, "left_anti").select(*docs.columns)
+    once = marked.join(report.where("NOT kept OR count > 1").alias("report"), same, "left_anti").select(*columns(docs))
     if repeated.isEmpty():
         return once
-    return once.union(marked.join(repeated.alias("report"), same, "left_semi").dropDuplicates(["doc_id", digest]).select(*docs.columns))
+    return once.union(marked.join(repeated.alias("report"), same, "left_semi").dropDuplicates(["doc_id", digest]).select(*columns(docs)))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import limit_batches, load
+from tierline.llm.tables import columns, free_name, limit_batches, load
 
 ROUNDS = 8
 #: Characters permuted together; longer values are taken in pieces of this length.
@@ -30,14 +30,16 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # to the end of 2099
 
 _WORDS = [
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+(?=@[\w-]+\.[\w.-]*\w))",
-    r"""(?P<credential>\bAKIA[0-9A-Z]{16}\b
-          | (?<=\bpassword=)[^\s"',;]{6,} | (?<=\btoken=)[^\s"',;]{8,}
-          | (?<=\btoken\ =\ ")[^\s"]{8,} | (?<=\bsecret=)[^\s"',;]{8,} | (?<=\bapi_key=)[^\s"',;]{8,})""",
+    r"(?P<credential>\bAKIA[0-9A-Z]{16}\b)",
+    # What a setting of such a name holds.  After a colon, which prose has too, tokens, secrets
+    # and keys must hold a digit.
+    r"""(?<![A-Za-z0-9])(?i:(?:password|passwd)["']?\ ?[:=]\ ?["']?(?=[^\s"',;]{6})
+          | (?:token|secret|(?:api|access|secret)[_-]?key)["']?\ ?(?:=|:(?=[^\n\d]{0,40}\d))\ ?["']?(?=[^\s"',;]{8}))(?P<setting>[^\s"',;]+)""",
     r"(?P<account>\b[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)",
 ]
 _NUMBERS = [
     r"(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)",
-    r"(?P<date>\d{4}-\d\d-\d\d | \d\d[./]\d\d[./]\d{4})(?!\w)",
+    r"(?P<date>\d{4}-\d\d-\d\d | \d\d[./]\d\d[./]\d{4})(?:(?!\w)|(?=T\d\d:))",
     r"(?P<social>\d{3}-\d\d-\d{4})(?![\w-])",
     r"(?P<card>\d(?:[ -]?\d){11,18})(?!\w)",
     r"(?:\+\d{1,3}[ .-]?)?(?P<phone>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)",
@@ -50,7 +52,7 @@ _START, _END = re.compile(r"\+?\(?(?<!\w)\w"), re.compile(r"\w\)?(?!\w)")
 #: How cards are written.  One in ten rows of digits has a valid check digit by chance, so
 #: parts of a longer row count as cards only in these forms.
 _CARD = re.compile(r"\d{12,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
-_MAY_HOLD = re.compile("[0-9@=]")
+_MAY_HOLD = re.compile("[0-9@=:]")
 
 
 class Pseudonyms:
@@ -61,6 +63,7 @@ class Pseudonyms:
         self.make: dict[str, Callable[[str], str | None]] = {
             "email": lambda v: self.characters("email", v),
             "credential": lambda v: self.characters("credential", v),
+            "setting": lambda v: self.characters("credential", v),
             "social": lambda v: self.characters("social", v),
             "phone": lambda v: self.characters("phone", v),
             "international": self.international,
@@ -137,12 +140,14 @@ class Pseudonyms:
         return ".".join(reversed(out))
 
     def date(self, text: str) -> str | None:
-        form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-        try:
-            day = dt.datetime.strptime(text, form).toordinal() - FIRST_DAY
-        except ValueError:
-            return None
-        return dt.date.fromordinal(FIRST_DAY + self.permute("date", day, DAYS)).strftime(form) if 0 <= day < DAYS else None
+        """The day comes before the month, unless only the other order gives a date."""
+        for form in ("%Y-%m-%d",) if text[4] == "-" else (f"%d{text[2]}%m{text[5]}%Y", f"%m{text[2]}%d{text[5]}%Y"):
+            try:
+                day = dt.datetime.strptime(text, form).toordinal() - FIRST_DAY
+            except ValueError:
+                continue
+            return dt.date.fromordinal(FIRST_DAY + self.permute("date", day, DAYS)).strftime(form) if 0 <= day < DAYS else None
+        return None
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """``text`` with pseudonyms, and the kind, start and length of each."""
@@ -157,7 +162,7 @@ class Pseudonyms:
             if new is None:
                 values, at = self.within(text, m.start(), m.end())
             for start, end, kind, new in values:
-                found.append({"kind": kind, "start": start, "length": len(new)})
+                found.append({"kind": "credential" if kind == "setting" else kind, "start": start, "length": len(new)})
                 out += [text[done:start], new]
                 done = end
         return "".join([*out, text[done:]]), found
@@ -209,26 +214,26 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     fail their check, such as a card number with a wrong check digit, are left alone, but
     values that stand next to other numbers are found.
     """
-    columns = [c for c in docs.columns if c.lower() != "pii"]
+    others = docs.drop("pii")
     limit_batches(docs.sparkSession)
 
     @F.arrow_udf("text string, pii array<struct<kind string, start int, length int>>")
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = Pseudonyms(key)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
-        for column in columns:
+        for column in texts:
             pairs = [(None, []) if (text := x.as_py()) is None else names.replace(text) for x in column]
             yield pa.StructArray.from_arrays([pa.array([t for t, _ in pairs], pa.string()), pa.array([f for _, f in pairs], kind)], ["text", "pii"])
 
-    return docs.select(*columns).withColumn("text", run(F.col("text").cast("string"))).select(
-        *(F.col("text.text") if c == "text" else F.col(f"`{c}`") for c in columns), F.col("text.pii")
-    )
+    new = free_name(docs, "new")
+    named = zip(others.columns, columns(others))
+    return others.withColumn(new, run(F.col("text").cast("string"))).select(*(F.col(f"{new}.text") if name == "text" else own for name, own in named), F.col(f"{new}.pii"))
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The key in the setting ``spark.tierline.pseudonymKey``.  Where it is unset, a new
+    """The key in the setting ``spark.tierline.pseudonymSecret``, whose name keeps it out of logs.  Where it is unset, a new
     random key: pseudonyms are then linked within the run only."""
-    return (spark.conf.get("spark.tierline.pseudonymKey", None) or secrets.token_hex(32)).encode()
+    return (spark.conf.get("spark.tierline.pseudonymSecret", None) or secrets.token_hex(32)).encode()
 
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:

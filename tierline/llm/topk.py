@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.tables import checkpointed, load
+from tierline.llm.tables import checkpointed, load, usual_length
 
 #: Vectors sampled for pivots and floors, pivots, and vectors or queries in one block.
 SAMPLE, PIVOTS, BLOCK = 2048, 16, 8192
@@ -122,19 +122,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     which rows are queries too.  Every row with another vec_id is a candidate for a query,
     repeated rows too; a repeated query is searched once, with its smallest vector.  Equal
     scores go to the smaller vec_id.  Null or empty vectors, those with a null component and those
-    of another length than the first sampled one take no part.  Scores that could reach
+    that have not the most frequent length take no part.  Scores that could reach
     2^53 are an error.
     """
     schema = "query_id long, rank int, vec_id long, score long"
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("is_query"))
     vectors = vectors.where("size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
+    size = usual_length(vectors)
+    vectors = vectors.where(F.size("vector") == size)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toArrow()
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], schema)
-    size = len(sample["vector"][0])
-    same = [len(v) == size for v in sample["vector"]]
-    known = _matrix(sample["vector"].combine_chunks().filter(pa.array(same)))
-    known_ids = sample["vec_id"].to_numpy()[same]
+    known, known_ids = _matrix(sample["vector"].combine_chunks()), sample["vec_id"].to_numpy()
     pivots = _pivots(known)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +143,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 [*batch.columns, pa.array(away.argmin(1).astype(np.int32)), pa.array(away.min(1))], names=["vec_id", "vector", "is_query", "cell", "away"]
             )
 
-    placed = checkpointed(vectors.where(F.size("vector") == size).mapInArrow(assign, "vec_id long, vector array<long>, is_query boolean, cell int, away double"))
+    placed = checkpointed(vectors.mapInArrow(assign, "vec_id long, vector array<long>, is_query boolean, cell int, away double"))
     cells = placed.groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("n"), F.count_if("is_query").alias("queries")).collect()  # one row a pivot
     radius = np.full(len(pivots), -np.inf)
     blocks = np.zeros(len(pivots), np.int32)
