@@ -12,14 +12,15 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, parts: int | None = None) -> DataFrame:
     """``df`` computed once and kept in the folder that ``spark.checkpoint.dir`` names, so a
     lost executor costs no earlier step.  Where the session names none, a folder beside the
-    warehouse is used, which the cluster shares as well."""
+    warehouse is used, which the cluster shares as well.  ``parts`` merges the partitions of
+    small results, so that many steps on them do not each run many tiny tasks."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
-    return df.checkpoint()
+    return (df.coalesce(parts) if parts else df).checkpoint()
 
 
 def texts(docs: DataFrame) -> DataFrame:
