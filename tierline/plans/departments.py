@@ -104,7 +104,7 @@ def department_partitions_with_new_day(spark: SparkSession, folder: str, day: st
     good, _ = parse_department_lines(load_extract(spark, folder, "dept_lines"), allow_sign=False)
     table = ws.table("dept")
     create_department_table(spark, table)
-    write_dynamic(good, table, "append")
+    write_dynamic(good, table, "overwrite")
     add_partition(spark, table, {"etl_date": day})
     add_partition(spark, table, {"etl_date": day})
     return partition_counts(spark, table, "etl_date")
