@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.plans import analysis, clean, daily, departments, extract, increments, maintenance, profiles, quality, reports, specs, streams, transforms
+from tierline.plans import analysis, clean, daily, departments, erasure, export, extract, increments, maintenance, profiles, quality, reports, specs, streams, transforms
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
     "clean-lineitems": clean.clean_lineitems,
     "clean-dimensions": clean.clean_dimensions,
     "clean-raw-orders-by-schema": clean.clean_raw_orders_by_schema,
+    "forget-deleted-customers": erasure.forget_deleted_customers,
+    "export-tables-as-text": export.export_tables_as_text,
     "create-raw-tables": maintenance.create_raw_tables,
     "create-detail-tables": maintenance.create_detail_tables,
     "raw-order-partitions": maintenance.raw_order_partitions,

@@ -62,7 +62,8 @@ def finish_rewrites(ledger: LoadLedger, name: str, table: str, column: str) -> N
 
 def replace_partitions(ledger: LoadLedger, name: str, table: str, column: str, rows: DataFrame, touched: DataFrame) -> None:
     """Give the ``touched`` partitions (one column) the contents ``rows``; those without rows
-    are dropped.  ``rows`` may be read from the table itself."""
+    are dropped.  ``rows`` may be read from the table itself.  The copy is emptied once its
+    rows are in place."""
     path = ledger.ws.path(f"rewrites/{uuid.uuid4().hex}")
     touched.toDF("name").write.parquet(f"{path}/partitions")
     rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/rows")
@@ -71,6 +72,7 @@ def replace_partitions(ledger: LoadLedger, name: str, table: str, column: str, r
         raise RuntimeError(f"{old} of {new} rows were stored; {table} is left as it was")
     ledger.enter(name, path, "stored", new)
     finish_rewrites(ledger, name, table, column)
+    rows.limit(0).write.mode("overwrite").parquet(f"{path}/rows")
 
 
 def repair_by_key(ledger: LoadLedger, name: str, table: str, source: DataFrame, key: str, date_column: str, column: str) -> None:
