@@ -137,3 +137,17 @@ def test_license_notice_after_a_passing_mention(spark):
     text = "See the GNU General Public License for your rights and duties. This work is licensed under the GNU General Public License, version 3."
     got = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [(r.license, r.coverage, r.matched) for r in got] == [("GPL-3.0", 1.0, text[text.index("This") : -1])]
+
+
+def test_similar_licenses_are_told_apart(spark):
+    texts = [(name, text) for name, wordings in licenses.TEMPLATES.items() for text in wordings]
+    # Each wording between made-up sentences, and all of them in one document, further apart than
+    # the whole width of an alignment: of closer notices, one may take the first words of the other.
+    rows = [(i, f"Some words before. {text} And some after.") for i, (_, text) in enumerate(texts)]
+    rows.append((len(texts), "\n\n".join(" ".join(f"w{i}x{k}" for k in range(2 * licenses.BAND + 1)) + f" {text}" for i, (_, text) in enumerate(texts))))
+    got = {}
+    for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "start").collect():
+        got.setdefault(r.doc_id, []).append((r.license, r.coverage))
+    for i, (name, text) in enumerate(texts):
+        assert got[i] == [(name, 1.0)], text
+    assert got[len(texts)] == [(name, 1.0) for name, _ in texts]

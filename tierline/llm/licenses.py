@@ -125,8 +125,13 @@ def _best(index: TemplateIndex, grams: np.ndarray, text: np.ndarray, coverage: f
     """The wordings found in one document that no better one overlaps."""
     found = []
     for t, start in index.candidates(grams):
+        wanted = coverage * len(index.words[t])
+        # An alignment finds no more words than those that occur near the place at all.
+        near = text[max(0, start - BAND) : max(0, start + len(index.words[t]) + BAND)]
+        if np.isin(index.words[t], near).sum() < wanted:
+            continue
         place = align(index.words[t], text, start)
-        if len(place) >= coverage * len(index.words[t]):
+        if len(place) >= wanted:
             found.append((-len(place), -len(place) / len(index.words[t]), t, place))
     taken: list[tuple[int, int]] = []
     kept = []
