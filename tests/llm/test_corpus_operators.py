@@ -105,6 +105,30 @@ def test_many_near_duplicates_of_one_text_that_differ_from_each_other(spark, mon
     assert near.near_duplicates(rows).where("class_id != 0").count() <= (1 - near.RECALL) * len(texts)
 
 
+def test_every_similar_text_counts_as_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 16)  # so that the largest class has several blocks
+    # Made-up texts: copies with a few other words, one of them repeated and once in capitals.
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts = []
+    for size in (1, 2, 6, 80):
+        original = fresh(200)
+        for _ in range(size):
+            copy = list(original)
+            for i in rng.sample(range(200), rng.randrange(5)):
+                copy[i] = fresh(1)[0]
+            texts.append(" ".join(copy))
+    texts += [texts[5], texts[5].upper(), "one two", None, ""]
+    sets = []
+    for text in texts:
+        w = (text or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = {i: len({t for t, b in zip(texts, sets) if a and b and t != texts[i] and similar(a, b)}) for i, a in enumerate(sets)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.links for r in near.near_duplicates(rows).collect()} == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("SELECT 100L, 101L"))
     got = {r.set_id: r.class_id for r in near.components(links).collect()}

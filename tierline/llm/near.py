@@ -9,12 +9,17 @@ stays together on one of them.  Runs repeat with other tokens until the target r
 Only links that keep each bucket's similar sets connected leave it, strongest first, and
 every link is checked on the whole sets.  Where sets of a bucket stay apart though they may
 be similar, all their whole sets are compared.  Classes are the connected components.
+
+Similar sets share a class, so the links of each set are counted at last by comparing all
+whole sets of a class, block by block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +30,20 @@ from tierline.llm.sieve import sieve
 from tierline.llm.tables import checkpointed, columns, free_name, limit_batches, load
 from tierline.llm.words import blocks, mix, shingles, words
 
-SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.99
+SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.999
 #: Min-hash values of a set, tokens on a path before its first bucket, sets in a bucket that
 #: is not split, how often a larger one is, and sets compared at once in what is left then.
 HASHES, FIRST, SMALL, SPLITS, PART = 128, 3, 64, 3, 256
 #: Estimates scatter; links this far below the threshold are still checked on whole sets, and
 #: a set whose strongest link is no further above it sends this many to be checked.
-MARGIN, CHOICES = 0.1, 2
+MARGIN, CHOICES = 0.12, 2
 
 #: Different sets of the corpus for each task of the steps that follow their signatures.
 TASK_SETS = 4096
 #: Links in one partition while classes are formed.
 LINKS = 1 << 15
+#: Sets of a class in one block while its links are counted, and the bytes of their shingles.
+BLOCK_SETS, BLOCK_BYTES = 1024, 3 << 20
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, HASHES), dtype=np.uint32)
 _SEEDS[1] |= 1
@@ -67,9 +74,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, row_key, a 128-bit hash of the shingle set (s1, s2) and its min-hash values (16
-    bits of each, which others share by chance once in 65,536 times), for each row of ``docs``
-    that has a word."""
+    """doc_id, row_key, text_key (a hash of the text), a 128-bit hash of the shingle set (s1,
+    s2) and its min-hash values (16 bits of each, which others share by chance once in 65,536
+    times), for each row of ``docs`` that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +91,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                 total = lambda x: pa.array((np.add.reduceat(x, at) if len(some) else x[:0]).view(np.int64))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * HASHES), pa.array((values ^ values >> np.uint32(16)).astype(np.uint16).ravel().view(np.int16)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).take(pa.array(some + first)) for k in (0, 2)), total(hashes), total(mix(hashes)), lists], names=["doc_id", "row_key", "s1", "s2", "values"]
+                    [*(batch.column(k).take(pa.array(some + first)) for k in (0, 2, 3)), total(hashes), total(mix(hashes)), lists],
+                    names=["doc_id", "row_key", "text_key", "s1", "s2", "values"],
                 )
 
-    return _keyed(docs).mapInArrow(run, "doc_id long, row_key long, s1 long, s2 long, values array<smallint>")
+    keyed = _keyed(docs).withColumn("text_key", F.xxhash64("text"))
+    return keyed.mapInArrow(run, "doc_id long, row_key long, text_key long, s1 long, s2 long, values array<smallint>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -129,11 +138,20 @@ def split_paths(rows: DataFrame) -> DataFrame:
     return rows.select("set_id", "values", F.explode(F.array(on(1), on(2))).alias("path"))
 
 
+def alike_paths(rows: DataFrame, threshold: float) -> DataFrame:
+    """The paths in ``rows`` (path, set_id, values) whose sets are so much alike, judged by the
+    values that they share with one of them, that more tokens would hardly part them."""
+    seen = range(0, HASHES, 4)
+    one = rows.groupBy("path").agg(F.min_by("values", "set_id").alias("one"))
+    shared = reduce(lambda x, y: x + y, ((F.get("values", F.lit(k)) == F.get("one", F.lit(k))).cast("int") for k in seen))
+    return rows.join(one, "path").groupBy("path").agg(F.avg(shared / len(seen)).alias("alike")).where(F.col("alike") >= threshold - 2 * MARGIN).select("path")
+
+
 def buckets(sets: DataFrame, threshold: float, recall: float, tasks: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Sets to compare: bucket, set_id and values; and set_id, path and n of the buckets that
-    are still large after all splits, if any.
+    """Sets to compare: bucket, set_id and values; and set_id, path and n of the large buckets
+    that are not split, if any.
 
-    Those hold sets that are alike throughout.  They are dealt out to parts at random, and the
+    Those hold sets that are alike throughout, or are still large after all splits.  They are dealt out to parts at random, and the
     smallest set joins every part, so no task holds the whole bucket; ``linked_across`` then
     compares the parts with each other."""
 
@@ -147,13 +165,18 @@ def buckets(sets: DataFrame, threshold: float, recall: float, tasks: int | None
         return rows.where(F.col("n") <= SMALL).select("path", F.lit(0).alias("part"), "set_id", "values"), rows.where(F.col("n") > SMALL)
 
     out, large = shared(first_paths(sets, threshold, recall))
+    whole = []
     for _ in range(SPLITS):
         if large.isEmpty():
-            return out, None
-        small, large = shared(split_paths(large))
+            break
+        alike = checkpointed(alike_paths(large, threshold), tasks)
+        whole.append(large.join(alike, "path", "left_semi"))
+        small, large = shared(split_paths(large.join(alike, "path", "left_anti")))
         out = out.unionByName(small)
+    large = reduce(DataFrame.unionByName, whole, large)
     if large.isEmpty():
         return out, None
+    large = checkpointed(large, tasks)
     parts = F.ceil(F.col("n") / (PART - 1)).cast("int")
     dealt = large.select("path", F.pmod(F.xxhash64("set_id", "path"), parts).cast("int").alias("part"), "set_id", "values")
     first = large.groupBy("path").agg(F.min("set_id").alias("set_id"), F.first("n").alias("n")).join(sets, "set_id")
@@ -189,36 +212,45 @@ def _strongest_links(ids: np.ndarray, values: np.ndarray, threshold: float) -> t
     return out, list(zip(tree[more].tolist(), ids[more].tolist()))
 
 
+def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Whole groups of rows with equal ``keys``, from batches sorted by them: some groups in a
+    table, and where each starts, with the end of the last one."""
+    rest = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+        if rest is None or not rest.num_rows:
+            continue
+        rest, new = rest.combine_chunks(), np.zeros(rest.num_rows - 1, bool)
+        for key in keys:
+            values = rest[key].to_numpy()
+            new |= values[1:] != values[:-1]
+        edges = [0, *(np.flatnonzero(new) + 1).tolist()]
+        if batch is None:
+            edges.append(rest.num_rows)  # else the last group may go on in the next batch
+        if len(edges) > 1:
+            yield rest.slice(0, edges[-1]), edges
+            rest = rest.slice(edges[-1])
+
+
 def candidate_links(compared: DataFrame, threshold: float) -> DataFrame:
     """Links (a < b) found inside the buckets.  Rows without b name the sets (a) between which
     more links are possible, by ``path`` and ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by bucket; the last bucket of a batch may go on in the next one.
-        rest: pa.Table | None = None
-
-        def links(table: pa.Table, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
-            table = table.combine_chunks()
+        for table, edges in _groups(batches, "path", "part"):
             path, part, ids = (table[c].to_numpy() for c in ("path", "part", "set_id"))
             values = table["values"].combine_chunks().flatten().to_numpy().reshape(len(ids), HASHES)
-            edges = np.append(np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (part[1:] != part[:-1]))), len(ids)) if len(ids) else np.zeros(1, int)
-            done = len(ids) if last or len(edges) < 2 else int(edges[-2])
             found, more = set(), []
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                if b - a > 1 and b <= done:
+            for a, b in zip(edges[:-1], edges[1:]):
+                if b - a > 1:
                     own, at = np.unique(ids[a:b], return_index=True)
                     sent, open_trees = _strongest_links(own, values[a:b][at], threshold)
                     found.update(sent)
                     more += [(i, None, int(path[a]), int(part[a]) * 2 * PART + tree) for tree, i in open_trees]
             rows = [(min(pair), max(pair), None, None) for pair in found] + more
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 4], names=["a", "b", "path", "part"]), table.slice(done)
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            out, rest = links(table if rest is None else pa.concat_tables([rest, table]), False)
-            yield out
-        if rest is not None and rest.num_rows:
-            yield links(rest, True)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows)) or [()] * 4], names=["a", "b", "path", "part"])
 
     sorted_rows = compared.repartition("path", "part").sortWithinPartitions("path", "part")
     return sorted_rows.mapInArrow(run, "a long, b long, path long, part long")
@@ -378,22 +410,83 @@ def linked_across(large: DataFrame, sets: DataFrame, shingled: DataFrame, thresh
         before = left
 
 
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the Jaccard similarity is ``threshold`` or more, for each of the ``sets`` at
+    ``left`` (rows) with each at ``right`` (columns)."""
+    sizes = np.array([len(x) for x in sets])
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, names, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.zeros((len(left), len(right)), np.float32)
+    # Shingles of many sets are counted by matrix products, those of a few set by set.
+    often = counts > max(1, len(sets) // 16)
+    many, place = often[names], np.cumsum(often) - 1
+    many_rows, many_places, width = rows[many], place[names[many]], 2048
+    for first in range(0, int(often.sum()), width):
+        here = (many_places >= first) & (many_places < first + width)
+        holds = np.zeros((len(sets), min(width, int(often.sum()) - first)), np.float32)
+        holds[many_rows[here], many_places[here] - first] = 1
+        common += holds[left] @ holds[right].T
+    few = ((counts > 1) & ~often)[names]
+    if few.any():
+        few_rows, few_names, own = rows[few], names[few], np.zeros(len(counts), bool)
+        starts = np.searchsorted(few_rows, np.arange(len(sets) + 1))
+        for i, row in enumerate(left):
+            mine = few_names[starts[row] : starts[row + 1]]
+            own[mine] = True
+            common[i] += np.bincount(few_rows[own[few_names]], minlength=len(sets))[right]
+            own[mine] = False
+    return common / (sizes[left][:, None] + sizes[right] - common.astype(float)) >= threshold
+
+
+def link_counts(classes: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+    """set_id and links for the sets in ``classes`` (set_id, class_id, texts): how many texts
+    the similar sets of its class have.
+
+    Every two blocks of a class meet in one task, which compares all their whole sets and
+    returns only the counts.  So each pair is checked, but none is written out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, edges in _groups(batches, "class_id", "low", "high"):
+            ids, texts, block, low, high = (table[c].to_numpy() for c in ("set_id", "texts", "block", "low", "high"))
+            links = np.zeros(len(ids), np.int64)
+            for a, b in zip(edges[:-1], edges[1:]):
+                left, right = np.flatnonzero(block[a:b] == low[a]), np.flatnonzero(block[a:b] == high[a])
+                if len(left) and len(right):
+                    similar = _similar([_unpacked(x) for x in table["shingles"][a:b]], left, right, threshold)
+                    if low[a] == high[a]:
+                        np.fill_diagonal(similar, False)
+                    else:
+                        links[a + right] = texts[a + left] @ similar
+                    links[a + left] = similar @ texts[a + right]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["set_id", "links"])
+
+    sized = classes.join(shingled.select("set_id", F.length("shingles").alias("bytes")), "set_id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES))
+    members = classes.join(sized.groupBy("class_id").agg(blocks.alias("blocks")), "class_id").join(shingled, "set_id")
+    members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    met = members.select("class_id", "set_id", "texts", "shingles", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    met = met.select("class_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_id", "texts", "shingles")
+    keys = ["class_id", "low", "high"]
+    found = met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "set_id long, links long")
+    return found.groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """The class of each row of ``docs`` (doc_id, text; other columns are ignored).
 
     Returns ``doc_id``, ``row_key`` (a hash of doc_id and text), ``class_id`` (the smallest
-    doc_id of its class), ``kept`` and ``links``: how many other texts the row's text is linked
-    with in the forest that holds its class together.  One text of each class is kept, that of
-    ``class_id``; rows that repeat both its doc_id and its text are kept too.
+    doc_id of its class), ``kept`` and ``links``: how many other texts of its class have a
+    similarity of ``threshold`` or more with the row's text.  One text of each class is kept,
+    that of ``class_id``; rows that repeat both its doc_id and its text are kept too.
 
-    Texts with the same shingles are one text here, so copies add no links.  Words are parted
+    Rows with the same text count as one text, so copies add no links.  Words are parted
     by ASCII white space and compared without ASCII case; a text of fewer than five words is
     one shingle.  Null texts and those without a word are classes of their own.  Rows that
     share a doc_id are judged each by its own text.  Rows without a doc_id come last in their
     class.  A very long text takes some 40 bytes of memory in one task for each of its own.
     """
     signed = checkpointed(signatures(docs))
-    sets = signed.groupBy("s1", "s2").agg(F.min("row_key").alias("row_key"), F.min_by("values", "row_key").alias("values"))
+    sets = signed.groupBy("s1", "s2").agg(F.min("row_key").alias("row_key"), F.min_by("values", "row_key").alias("values"), F.count_distinct("text_key").alias("texts"))
     sets = checkpointed(sets.withColumn("set_id", F.monotonically_increasing_id()))
     valued, tasks = sets.select("set_id", "values"), math.ceil(sets.count() / TASK_SETS) or 1
     compared, large = buckets(valued, threshold, recall, tasks)
@@ -404,10 +497,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     links, classes = linked(found, shingled, threshold, tasks=tasks)
     if large is not None:
         links, classes = linked_across(large, valued, shingled, threshold, links, classes, tasks)
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("links"))
-    known = sets.select("s1", "s2", "set_id").join(classes.join(degree, "set_id"), "set_id", "left")
+    classes = checkpointed(classes.join(sets.select("set_id", "texts"), "set_id"), tasks)
+    counted = link_counts(classes, shingled, threshold)
+    known = sets.select("s1", "s2", "set_id", "texts").join(classes.select("set_id", "class_id").join(counted, "set_id"), "set_id", "left")
+    known = known.withColumn("links", F.coalesce("links", F.lit(0)) + F.col("texts") - 1)
     member = signed.select("doc_id", "row_key", "s1", "s2").join(known, ["s1", "s2"])
-    member = checkpointed(member.select("doc_id", "row_key", F.coalesce("class_id", "set_id").alias("class"), F.coalesce("links", F.lit(0)).alias("links")), tasks)
+    member = checkpointed(member.select("doc_id", "row_key", F.coalesce("class_id", "set_id").alias("class"), "links"), tasks)
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     first = checkpointed(member.groupBy("class").agg(F.min(order).alias("first")), tasks)
     classed = member.join(first, "class").select(
