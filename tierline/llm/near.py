@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.sieve import sieve
+from tierline.llm.sieve import places, sieve
 from tierline.llm.tables import checkpointed, columns, free_name, limit_batches, load
 from tierline.llm.words import blocks, mix, shingles, words
 
@@ -104,15 +104,17 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     six bytes each: enough to tell the shingles of two texts apart, and a quarter less to
     shuffle.  Other rows are dropped before they are hashed."""
 
+    place, taken = places(wanted.select("row_key"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(taken(batch.column(3))))
             for first, hashes, starts in _sets(batch.column(1)):
                 data = hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
                 sets = [data[6 * a : 6 * b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([batch.column(2)[first : first + len(sets)], pa.array(sets, pa.binary())], names=["row_key", "shingles"])
 
-    named = sieve(wanted.select("row_key"))
-    sets = _keyed(docs).where(named(F.col("row_key"))).mapInArrow(run, "row_key long, shingles binary")
+    sets = _keyed(docs).withColumn("place", place(F.col("row_key"))).mapInArrow(run, "row_key long, shingles binary")
     return sets.dropDuplicates(["row_key"]).join(wanted, "row_key").select("set_id", "shingles")
 
 

@@ -18,9 +18,10 @@ BITS_PER_KEY, MOST_BITS = 16, 1 << 27
 _PIECE = 1 << 15  # bits in one of Spark's bitmaps
 
 
-def sieve(keys: DataFrame) -> Callable[[Column], Column]:
-    """A test for columns of whole numbers: false only for nulls and for values that the first
-    column of ``keys`` lacks."""
+def places(keys: DataFrame) -> tuple[Callable[[Column], Column], Callable[[pa.Array], np.ndarray]]:
+    """The filter in two steps, for functions that take Arrow batches: the place of a key, and
+    whether places are taken.  Such a function can drop rows itself, so that its tasks need no
+    second Python worker for a filter before it."""
     name = F.col(f"`{keys.columns[0]}`")
     bits = _PIECE
     while bits < min(MOST_BITS, keys.count() * BITS_PER_KEY):
@@ -32,9 +33,20 @@ def sieve(keys: DataFrame) -> Callable[[Column], Column]:
     for piece, own in pieces.collect():  # at most MOST_BITS together
         table[(piece - 1) * _PIECE // 8 : piece * _PIECE // 8] = np.frombuffer(own, np.uint8)
 
+    def taken(at: pa.Array) -> np.ndarray:
+        at = at.to_numpy(zero_copy_only=False)
+        return (table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    return place, taken
+
+
+def sieve(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test for columns of whole numbers: false only for nulls and for values that the first
+    column of ``keys`` lacks."""
+    place, taken = places(keys)
+
     @F.arrow_udf("boolean")
-    def known(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((table[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def known(at: pa.Array) -> pa.Array:
+        return pa.array(taken(at))
 
     return lambda key: key.isNotNull() & known(place(key))
