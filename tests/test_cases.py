@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tierline.operators import reports as ops
 from tierline.sources.cells import cells_to_rows
 
@@ -32,6 +34,15 @@ def test_month_pairs_cross_customers_and_keep_unmatched_rows(spark):
     assert alone == [1, 2, 2, 3, 3, 4, 4]
 
 
+def test_month_pairs_of_one_customer_come_from_several_tasks(spark):
+    # The first customer spends less than each of the 200 customers of the next month.
+    rows = [(1, 199801, Decimal(1), 1)] + [(c, 199802, Decimal(c), 1) for c in range(2, 202)]
+    pairs = ops.next_period_pairs(spark.createDataFrame(rows, MONTHLY), _customers(spark)).where("month IS NOT NULL")
+    got = pairs.select("cust_key", "name", "total_price", F.spark_partition_id().alias("task")).collect()
+    assert sorted(tuple(r)[:3] for r in got) == [(1, "one", Decimal(1 + c)) for c in range(2, 202)]
+    assert len({r.task for r in got}) > 1
+
+
 def test_orders_without_a_customer_form_a_null_group(spark):
     orders = spark.createDataFrame(
         [(1, 10, Decimal("5.00"), "1998-01-02"), (2, 99, Decimal("7.00"), "1998-01-03"), (3, None, None, "bad")],
