@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tierline.operators import increments as inc
-from tierline.plans import increments, quality, reports, transforms
+from tierline.plans import analysis, increments, quality, reports, transforms
 from tierline.sinks.jdbc import write_jdbc
 from tierline.sources.jdbc import JdbcConnection, read_jdbc
 
@@ -67,3 +67,9 @@ def test_growth_uses_a_window_not_a_self_join(spark, sf001):
     plan = reports.consecutive_month_growth_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window [lead(" in plan
     assert plan.count("Join ") == 1
+
+
+def test_repeated_lines_are_found_without_shuffling_their_texts(spark, sf001):
+    """Texts cannot be kept in a hash aggregate, so a sort would show that they are carried."""
+    plan = _plan(analysis.supplier_monthly_performance(spark, sf001))
+    assert "hashpartitioning(orderkey" in plan and "SortAggregate" not in plan

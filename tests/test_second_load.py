@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,25 @@ def test_analyses_match_sql(spark, sf001, odd):
         _same(spark, analysis.customer_order_cohorts, folder, analysis.CUSTOMER_ORDER_COHORTS_SQL)
 
 
+def test_odd_lines_in_the_supplier_totals(spark, tmp_path):
+    # Made-up lines: a repeated one, missing keys and prices, and texts that are no valid dates.
+    lines = [
+        (1, 1, 7, "10.00", "0.10", "R", "1998-03-04", "1998-03-01", "1998-03-02"),
+        (1, 1, 7, "10.00", "0.10", "R", "1998-03-04", "1998-03-01", "1998-03-02"),
+        (1, 2, 7, None, "0.10", None, "1998-03-31 23:59:59", "1998-03-01", "1998-03-01 10:00:00"),
+        (2, 1, 7, None, "0.00", "r", "1998-02-30", None, "1998-03-02"),
+        (2, 2, None, "5.00", "0.00", "R", None, "1998-03-01", "soon"),
+        (3, 1, None, "5.00", None, "", "", "1998-03-01", "1998-04-01"),
+    ]
+    names = "orderkey long, linenumber int, suppkey long, price string, off string, returnflag string, shipdate string, commitdate string, receiptdate string"
+    rows = spark.createDataFrame(lines, names).selectExpr("*", "cast(price AS decimal(18,2)) AS extendedprice", "cast(off AS decimal(18,2)) AS discount")
+    for name, some in {"all": rows, "none": rows.limit(0)}.items():
+        some.write.parquet(f"{tmp_path}/{name}/src_lineitem.parquet")
+    got = {tuple(r) for r in analysis.supplier_monthly_performance(spark, f"{tmp_path}/all").collect()}
+    assert got == {(7, 199803, 2, Decimal("9.0000"), 1, 1), (7, None, 1, None, 0, 0), (None, None, 2, Decimal("5.0000"), 1, 1)}
+    assert analysis.supplier_monthly_performance(spark, f"{tmp_path}/none").isEmpty()
+
+
 def test_a_quote_in_a_parameter_is_a_value(spark, sf0001):
     assert analysis.region_load(spark, sf0001, region="O'Hara").count() == 0
 

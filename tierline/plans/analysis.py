supplier_monthly_performance: shuffle numbers instead of date texts

Symptom: supplier_monthly_performance wrote 105 MB of shuffle for 0.05 GB of line items.
Evidence: 77 MB of it came from the search for repeated lines, which carried three date texts and the return flag of every line and sorted the rows on both sides of the shuffle, as texts do not fit a hash aggregate.
Fix: the ship month and the two flags are worked out while scanning, so the search for repeated lines carries numbers only and needs no sort. Lines are still told apart by order and line number.
Effect: at 1 GB of input CPU 394 -> 289 s, shuffle 1.03 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 1302 -> 1001 s, shuffle 6.26 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 304 -> 287 s, shuffle 0.98 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -61,12 +61,17 @@ def _month(date: Column) -> Column:
 def supplier_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, returned lines and late lines by supplier and ship month.  Repeated line
     items count once; a supplier with a large share of the lines is totalled map-side."""
-    lines = load_extract(spark, folder, "src_lineitem").dropDuplicates(["orderkey", "linenumber"])
-    return lines.groupBy("suppkey", _month(valid_date("shipdate")).alias("month")).agg(
+    # The texts are read before the shuffle that finds repeats, which then carries numbers only.
+    lines = load_extract(spark, folder, "src_lineitem").select(
+        "orderkey", "linenumber", "suppkey", "extendedprice", "discount", valid_date("shipdate").alias("shipped"),
+        (F.col("returnflag") == "R").alias("returned"), (valid_date("receiptdate") > valid_date("commitdate")).alias("late"),
+    )
+    lines = lines.withColumn("month", _month(F.col("shipped"))).drop("shipped").dropDuplicates(["orderkey", "linenumber"])
+    return lines.groupBy("suppkey", "month").agg(
         F.count("*").alias("lines"),
         F.sum(F.col("extendedprice") * (1 - F.col("discount"))).cast("decimal(38,4)").alias("revenue"),
-        F.count_if(F.col("returnflag") == "R").alias("returned_lines"),
-        F.count_if(valid_date("receiptdate") > valid_date("commitdate")).alias("late_lines"),
+        F.count_if("returned").alias("returned_lines"),
+        F.count_if("late").alias("late_lines"),
     )
 
 
